@@ -1,0 +1,20 @@
+"""Broadcast hints behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit under which a dimension is hinted for broadcast.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Larger inputs are left to
+    the planner: a shuffle join, which adaptive execution still turns into a
+    broadcast when the measured size is small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
