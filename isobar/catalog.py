@@ -7,7 +7,7 @@ The command line (``python -m isobar``) and the tests use these tables.
 
 from __future__ import annotations
 
-from isobar.plans import clear_sky, geography, ingest, quality, seasonal_gap, statistics
+from isobar.plans import clear_sky, exports, geography, incremental, ingest, quality, seasonal_gap, statistics
 
 JOBS = {
     "preprocess_readings": ingest.preprocess_readings,
@@ -63,6 +63,14 @@ JOBS = {
     "approx_monthly_quantiles": quality.approx_monthly_quantiles,
     "frequent_labels_approx": quality.frequent_labels_approx,
     "approx_reporting_cities": quality.approx_reporting_cities,
+    "export_clear_springs_records": exports.export_clear_springs_records,
+    "export_monthly_stats_records": exports.export_monthly_stats_records,
+    "export_seasonal_gap_records": exports.export_seasonal_gap_records,
+    "clear_springs_lines": exports.clear_springs_lines,
+    "monthly_stats_lines": exports.monthly_stats_lines,
+    "seasonal_gap_lines": exports.seasonal_gap_lines,
+    "upsert_latest_readings": incremental.upsert_latest_readings,
+    "refresh_monthly_stats": incremental.refresh_monthly_stats,
 }
 
 CHECK_SQL = {
@@ -115,4 +123,10 @@ CHECK_SQL = {
     "hourly_observations": quality.HOURLY_OBSERVATIONS_SQL,
     "fill_short_gaps": quality.FILL_SHORT_GAPS_SQL,
     "rolling_day_mean_temperature": quality.ROLLING_DAY_MEAN_TEMPERATURE_SQL,
+    "export_clear_springs_records": exports.EXPORT_CLEAR_SPRINGS_RECORDS_SQL,
+    "export_monthly_stats_records": exports.EXPORT_MONTHLY_STATS_RECORDS_SQL,
+    "export_seasonal_gap_records": exports.EXPORT_SEASONAL_GAP_RECORDS_SQL,
+    "clear_springs_lines": exports.CLEAR_SPRINGS_LINES_SQL,
+    "upsert_latest_readings": incremental.UPSERT_LATEST_READINGS_SQL,
+    "refresh_monthly_stats": statistics.MONTHLY_ZONE_STATS_SQL,
 }
