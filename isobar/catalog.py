@@ -7,7 +7,7 @@ The command line (``python -m isobar``) and the tests use these tables.
 
 from __future__ import annotations
 
-from isobar.plans import clear_sky, exports, geography, incremental, ingest, quality, seasonal_gap, statistics
+from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, seasonal_gap, statistics
 
 JOBS = {
     "preprocess_readings": ingest.preprocess_readings,
@@ -71,6 +71,8 @@ JOBS = {
     "seasonal_gap_lines": exports.seasonal_gap_lines,
     "upsert_latest_readings": incremental.upsert_latest_readings,
     "refresh_monthly_stats": incremental.refresh_monthly_stats,
+    "climate_clusters": models.climate_clusters,
+    "temperature_anomaly_model": models.temperature_anomaly_model,
 }
 
 CHECK_SQL = {
