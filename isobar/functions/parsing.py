@@ -16,7 +16,11 @@ READING_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 # A finite decimal number, optionally signed, with an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+READING_TIME_FORMAT = "yyyy-M-d H:m:s"
+
+# White space trimmed from both ends of a value: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def reading_time(text: Column) -> Column:
@@ -24,22 +28,18 @@ def reading_time(text: Column) -> Column:
 
     Unpadded fields are accepted; ISO ``T`` forms, day-first dates, trailing
     text and impossible calendar times (Feb 30, hour 24, second 60) give null.
+    The pattern test fixes the shape, the lenient-free ``try_to_timestamp``
+    rejects impossible times without raising, and the value itself is read
+    as wall-clock time, so the session time zone never shifts it.
     """
-    parts = F.split(text, "[-: ]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
-
-    well_formed = text.rlike(READING_TIME_PATTERN) & (part(6) < 60)
-    return F.when(
-        well_formed,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    fmt = F.lit(READING_TIME_FORMAT)
+    valid = text.rlike(READING_TIME_PATTERN) & F.try_to_timestamp(text, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, fmt))
 
 
 def trimmed(text: Column) -> Column:
     """Text without surrounding white space."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def decimal_number(text: Column) -> Column:
