@@ -1,9 +1,14 @@
-"""Compare a Spark result with the same result computed by SQL on DuckDB."""
+"""Compare a Spark result with the same result computed by SQL on DuckDB.
+
+Rows are compared as multisets.  Exact fields must be equal; floating-point
+fields may differ by a relative 1e-9 (or absolute 1e-7), since the two
+engines add in different orders.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
@@ -19,31 +24,49 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+def _flatten(v):
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_flatten(x) for x in v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
 
 
-def normalised(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _split(row):
+    """Exact part (floats masked) and the float values, in order."""
+    exact, floats = [], []
+    for v in _flatten(tuple(row)):
+        if isinstance(v, float):
+            exact.append("<f>" if not math.isnan(v) else "nan")
+            if not math.isnan(v):
+                floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), floats
+
+
+def _close(a: list[float], b: list[float]) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-7) for x, y in zip(a, b))
 
 
-def diff(spark_rows, sql_rows, digits: int = 6, show: int = 5) -> str:
-    a, b = normalised(spark_rows, digits), normalised(sql_rows, digits)
-    if a == b:
+def diff(spark_rows, sql_rows, show: int = 5) -> str:
+    """Empty when both sides hold the same rows; else a short report."""
+    groups_a, groups_b = defaultdict(list), defaultdict(list)
+    for r in spark_rows:
+        k, f = _split(r)
+        groups_a[k].append(f)
+    for r in sql_rows:
+        k, f = _split(r)
+        groups_b[k].append(f)
+    only_a, only_b = [], []
+    for k in set(groups_a) | set(groups_b):
+        a, b = sorted(groups_a.get(k, [])), sorted(groups_b.get(k, []))
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            only_a += [(k, x) for x in a][:show]
+            only_b += [(k, x) for x in b][:show]
+    if not only_a and not only_b:
         return ""
-    only_a = list((a - b).elements())[:show]
-    only_b = list((b - a).elements())[:show]
     return (
-        f"spark {sum(a.values())} rows, sql {sum(b.values())} rows\n"
-        f"only in spark: {only_a}\nonly in sql: {only_b}"
+        f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows\n"
+        f"only in spark: {only_a[:show]}\nonly in sql: {only_b[:show]}"
     )
