@@ -9,8 +9,9 @@ name.
 The spatial join never compares every city with every zone.  Each zone is
 registered in the grid cells its bounding box covers, each city falls in one
 cell, and an equi-join on the cell id pairs a city only with the zones whose
-box covers it; the exact ring test then runs on those pairs.  The zone-cell
-table is hinted for broadcast only when the zone count is checked small.
+box covers it; the exact ring test then runs on those pairs.  The zone
+table comes from a file whose size the planner knows, so it broadcasts the
+zone cells when they are small and shuffles both sides by cell otherwise.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from isobar.functions.geometry import distinct_vertices, grid_cell, ring_bounds, ring_contains
 from isobar.functions.parsing import decimal_number
-from isobar.operators.broadcast import broadcast_if_small
 
 # The header line of the city list, as it appears when stored as a row.
 CITY_HEADER = ("City", "Latitude", "Longitude")
@@ -28,10 +28,6 @@ CITY_HEADER = ("City", "Latitude", "Longitude")
 # Side of the grid cells used to pair cities with candidate zones, degrees.
 CELL_DEGREES = 10.0
 
-# Zone count up to which the zone-cell table is broadcast.
-MAX_BROADCAST_ZONES = 10_000
-
-
 def is_header(city="city", latitude="latitude", longitude="longitude"):
     """True for the city list's header line stored as a row."""
     return (
@@ -93,7 +89,7 @@ def locate_points(points: DataFrame, zones: DataFrame, key_cols: list[str],
     ``points`` has ``lon``/``lat`` and unique ``key_cols``; points with a
     null coordinate get a null zone.
     """
-    cells = broadcast_if_small(zone_cells(zones, cell_degrees), MAX_BROADCAST_ZONES * 64)
+    cells = zone_cells(zones, cell_degrees)
     located = points.withColumns(
         {"cx": grid_cell(F.col("lon"), cell_degrees), "cy": grid_cell(F.col("lat"), cell_degrees)}
     )
@@ -128,8 +124,7 @@ def city_zones(city_attributes: DataFrame, zones: DataFrame) -> DataFrame:
     """
     cities = parse_city_list(city_attributes)
     located = locate_points(cities, zones, ["city", "latitude", "longitude"])
-    offsets = broadcast_if_small(zone_offsets(zones).select("zone", F.col("utc_offset").alias("_offset")),
-                                 MAX_BROADCAST_ZONES)
+    offsets = zone_offsets(zones).select("zone", F.col("utc_offset").alias("_offset"))
     return located.join(offsets, "zone", "left").select(
         "city",
         "lat",
