@@ -20,7 +20,7 @@ def local_hour(hour: Column, utc_offset: Column) -> Column:
 
 
 def local_hour_as_written(hour: Column, utc_offset: Column) -> Column:
-    """The original job's shift: offset subtracted, remainder keeps the sign.
+    """The literal preset's shift: offset subtracted, remainder keeps the sign.
 
     ``(hour - offset) % 24`` can be negative, e.g. -9 for hour 0 at +9.
     """

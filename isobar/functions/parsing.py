@@ -28,7 +28,7 @@ def reading_time(text: Column) -> Column:
 
     Unpadded fields are accepted; ISO ``T`` forms, day-first dates, trailing
     text and impossible calendar times (Feb 30, hour 24, second 60) give null.
-    The pattern test fixes the shape, the lenient-free ``try_to_timestamp``
+    The pattern test fixes the shape, ``try_to_timestamp``
     rejects impossible times without raising, and the value itself is read
     as wall-clock time, so the session time zone never shifts it.
     """

@@ -73,7 +73,7 @@ SEASONAL_GAP_TOP_CITIES_SQL = with_clean_and_zones(_GAPS_BODY + _TOP_BODY)
 
 
 def seasonal_gap_top_cities_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal gap ranking under the original job's literal rules."""
+    """The seasonal gap ranking under the literal preset's rules."""
     return se.top_cities(gaps_of(spark, data_dir, se.AS_WRITTEN))
 
 

@@ -31,7 +31,7 @@ def test_positions_within_matches_sorting_with_a_hot_group(spark):
     assert got == expected
 
 
-def _kmeans_reference(points: dict[str, list[float]], k: int):
+def _kmeans_brute_force(points: dict[str, list[float]], k: int):
     names = sorted(points)
     centres = [np.array(points[n]) for n in names[:k]]
     prev = None
@@ -47,12 +47,12 @@ def _kmeans_reference(points: dict[str, list[float]], k: int):
     return {n: (assign[n], float(np.linalg.norm(np.array(points[n]) - centres[assign[n]]))) for n in names}
 
 
-def test_kmeans_matches_reference(spark):
+def test_kmeans_matches_brute_force(spark):
     rnd = random.Random(3)
     points = {f"city{i:02d}": [rnd.gauss(270 + 10 * (i % 3), 2) for _ in range(12)] for i in range(30)}
     df = spark.createDataFrame([(n, v) for n, v in points.items()], "city string, vec array<double>")
     got = {r["city"]: (r["cluster"], r["distance"]) for r in md.kmeans_clusters(df, 4).collect()}
-    ref = _kmeans_reference(points, 4)
+    ref = _kmeans_brute_force(points, 4)
     assert {n: c for n, (c, _) in got.items()} == {n: c for n, (c, _) in ref.items()}
     for n in ref:
         assert math.isclose(got[n][1], ref[n][1], rel_tol=1e-9, abs_tol=1e-9)
@@ -94,3 +94,20 @@ def test_frequent_labels_and_reporting_cities(spark, data_root):
     )
     for r in est.join(exact, ["measure", "date"]).collect():
         assert abs(r["est_cities"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_keyed_table_applies_each_batch_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from isobar.sinks.keyed_table import KeyedTable
+    from isobar.streaming.jobs import add_counts
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "counts"), schema)
+    combine = add_counts(["k"], ["n"])
+    part = F.substring("k", 1, 1)
+    batch = spark.createDataFrame([("a1", 1), ("a2", 2), ("b1", 5)], schema)
+    assert table.merge(batch, part, combine, batch=0) == 0
+    assert table.merge(batch, part, combine, batch=0) is None  # a replay is skipped
+    table.merge(spark.createDataFrame([("a1", 10)], schema), part, combine, batch=1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a1", 11), ("a2", 2), ("b1", 5)]
