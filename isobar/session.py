@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import getpass
 import hashlib
 import os
 import tempfile
@@ -15,26 +16,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must write (clean tables, exports, stream checkpoints) keep
-    their files under it.  On a local master with no folder configured a
-    fresh temporary one is made and registered; on a cluster the setting is
-    required, because a machine-local folder would not be shared.
+    their files under it.  On a local master with no folder configured they
+    use one fixed folder of this user, the same in every session; on a cluster
+    the setting is required, because a machine-local folder is not shared.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
     if root:
         return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; a shared folder is needed on a cluster"
-        )
-    root = tempfile.mkdtemp(prefix="isobar-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; a shared folder is needed on a cluster")
+    return os.path.join(tempfile.gettempdir(), f"isobar-{getpass.getuser()}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -54,7 +45,8 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     Reruns over the same input land in the same place, so an interrupted run
     is replaced rather than doubled; different inputs never share state.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/isobar/{job}/{tag}"
 
 
