@@ -106,6 +106,7 @@ def _unequal(landed: DataFrame, groups: DataFrame) -> DataFrame:
         "digest", "locator", (F.floor(F.col("group_size") / COMPARED_AT_ONCE) + 1).alias("parts")
     )
     texts = landed.select("row", "digest", whole_text("doc.text").alias("text")).join(repeated, "digest")
+    texts = stored(texts, "repeated-texts")
     original = texts.where("row = locator").select(
         "digest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("text").alias("original")
     )
@@ -113,9 +114,7 @@ def _unequal(landed: DataFrame, groups: DataFrame) -> DataFrame:
     return arrived.join(original, ["digest", "part"]).where("text <> original").select("digest").distinct()
 
 
-def copies(
-    landed: DataFrame, groups: DataFrame
-) -> DataFrame:
+def copies(landed: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per landed document: ``row, doc_id, digest, keep_id, group_size, kept``.
 
     Of equal texts the row with the largest ``doc_id`` stays (null is smallest;
