@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,8 @@ from isobar.llm.columns import with_values
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_STATES = 300_000
-MOST_PIECES = 500_000
+MOST_STATES = 250_000
+MOST_PIECES = 400_000
 DECODED_AT_ONCE = 65_536
 
 
@@ -213,36 +214,42 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, rank_file: str, column: str = "text", ids: str = "ids") -> DataFrame:
+def encoded(docs: DataFrame, rank_file: str, column: str = "text", back: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text (null and empty: none).
 
-    The rank file is read where this is called and sent to the tasks.
+    With ``back``, ``column`` becomes the text decoded from these ids, in the same pass.
+    The rank file is read where this is called and sent to the tasks.  Columns named
+    ids are replaced.
     """
     content = _sent(docs.sparkSession, rank_file)
+    kept = [f for f in docs.schema.fields if f.name != "ids"]
+    schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
-    def make():
-        memo = _memo(content.value)
-
-        def run(texts: list) -> pa.Array:
-            found = [encode_text(text or "", memo) for text in texts]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, tokens = _memo(content.value), _tokens(content.value)
+        for batch in batches:
+            found = [encode_text(text.as_py() or "", memo) for text in batch.column(column)]
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            columns = {f.name: batch.column(f.name) for f in kept}
+            if back:
+                columns[column] = pa.array([decode_ids(ids.tolist(), tokens) for ids in found], pa.string())
             values = np.concatenate([np.empty(0, np.int32), *found])
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-        return run
+            del found
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return with_values(docs, column, ids, T.ArrayType(T.IntegerType()), make)
+    return docs.mapInArrow(run, schema)
 
 
-def decoded(docs: DataFrame, rank_file: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
-    """``docs`` with the text of each row's token ids (null: empty)."""
+def decoded(docs: DataFrame, rank_file: str, column: str = "text") -> DataFrame:
+    """``docs`` with the text of each row's ``ids`` (null: empty) as ``column``."""
     content = _sent(docs.sparkSession, rank_file)
 
     def make():
         tokens = _tokens(content.value)
         return lambda rows: [decode_ids(row or [], tokens) for row in rows]
 
-    return with_values(docs, ids, column, T.StringType(), make)
+    return with_values(docs, "ids", column, T.StringType(), make)
 
 
 def _sent(spark: SparkSession, rank_file: str):

@@ -57,13 +57,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     texts = documents(spark, data_dir).select("doc_id", "text")
-    ids = byte_pairs.encoded(texts, rank_file()).drop("text")
-    back = byte_pairs.decoded(ids, rank_file())
-    return back.select(
+    return byte_pairs.encoded(texts, rank_file(), back=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
