@@ -41,3 +41,8 @@ def hours_in_month(year: Column, month: Column) -> Column:
     """Number of hours in a calendar month."""
     first = F.make_date(year, month, F.lit(1))
     return (F.dayofmonth(F.last_day(first)) * 24).cast("long")
+
+
+def hour_start(ts: str) -> Column:
+    """A wall-clock time cut to the hour, without passing through a time zone."""
+    return F.col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), F.col(ts)))

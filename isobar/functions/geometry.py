@@ -52,5 +52,5 @@ def distinct_vertices(ring: Column) -> Column:
 
 
 def grid_cell(value: Column, cell_degrees: float) -> Column:
-    """Index of the grid cell a coordinate falls in."""
-    return F.floor(value / F.lit(float(cell_degrees))).cast("int")
+    """Index of the grid cell a coordinate falls in; null for one beyond all reason."""
+    return F.floor(value / F.lit(float(cell_degrees))).try_cast("int")

@@ -16,8 +16,6 @@ READING_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 # A finite decimal number, optionally signed, with an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-READING_TIME_FORMAT = "yyyy-M-d H:m:s"
-
 # White space trimmed from both ends of a value: space, tab, line feed,
 # carriage return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -28,13 +26,11 @@ def reading_time(text: Column) -> Column:
 
     Unpadded fields are accepted; ISO ``T`` forms, day-first dates, trailing
     text and impossible calendar times (Feb 30, hour 24, second 60) give null.
-    The pattern test fixes the shape, ``try_to_timestamp``
-    rejects impossible times without raising, and the value itself is read
-    as wall-clock time, so the session time zone never shifts it.
+    The pattern test fixes the shape and the cast rejects impossible times
+    without raising.  The value is read as wall-clock time, so the session time
+    zone never shifts it.
     """
-    fmt = F.lit(READING_TIME_FORMAT)
-    valid = text.rlike(READING_TIME_PATTERN) & F.try_to_timestamp(text, fmt).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(text, fmt))
+    return F.when(text.rlike(READING_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def trimmed(text: Column) -> Column:

@@ -9,7 +9,7 @@ name.
 The spatial join never compares every city with every zone.  Each zone is
 registered in the grid cells its bounding box covers, each city falls in one
 cell, and an equi-join on the cell id pairs a city only with the zones whose
-box covers it; the exact ring test then runs on those pairs.  The zone
+box covers it; the ring is then looked up by priority and tested exactly.  The zone
 table comes from a file whose size the planner knows, so it broadcasts the
 zone cells when they are small and shuffles both sides by cell otherwise.
 """
@@ -68,8 +68,8 @@ def zone_cells(zones: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFram
     """One row per zone and grid cell its bounding box covers."""
     b = ring_bounds(F.col("ring"))
     return (
-        zones.select("priority", "zone", "ring", *[v.alias(k) for k, v in b.items()])
-        .where(F.size("ring") >= 3)
+        zones.where(F.size("ring") >= 3)
+        .select("priority", *[v.alias(k) for k, v in b.items()])
         .withColumn(
             "cx",
             F.explode(F.sequence(grid_cell(F.col("min_lon"), cell_degrees), grid_cell(F.col("max_lon"), cell_degrees))),
@@ -78,7 +78,7 @@ def zone_cells(zones: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFram
             "cy",
             F.explode(F.sequence(grid_cell(F.col("min_lat"), cell_degrees), grid_cell(F.col("max_lat"), cell_degrees))),
         )
-        .select("priority", "zone", "ring", "cx", "cy")
+        .select("priority", "cx", "cy")
     )
 
 
@@ -93,19 +93,14 @@ def locate_points(points: DataFrame, zones: DataFrame, key_cols: list[str],
     located = points.withColumns(
         {"cx": grid_cell(F.col("lon"), cell_degrees), "cy": grid_cell(F.col("lat"), cell_degrees)}
     )
-    p, z = located.alias("p"), cells.alias("z")
-    cond = (
-        (F.col("p.cx") == F.col("z.cx"))
-        & (F.col("p.cy") == F.col("z.cy"))
-        & ring_contains(F.col("z.ring"), F.col("p.lon"), F.col("p.lat"))
-    )
-    hits = p.join(z, cond, "left").select(
-        *[F.col(f"p.{c}") for c in points.columns], F.col("z.zone").alias("_zone"), F.col("z.priority").alias("_priority")
-    )
-    first = F.min_by(F.col("_zone"), F.col("_priority"))
+    near = located.join(cells, ["cx", "cy"], "left").select(*points.columns, F.col("priority").alias("_priority"))
+    rings = zones.select(F.col("priority").alias("_priority"), F.col("zone").alias("_name"), F.col("ring").alias("_ring"))
+    inside = ring_contains(F.col("_ring"), F.col("lon"), F.col("lat"))
+    first = F.min(F.when(inside, F.struct("_priority", "_name")))
     return (
-        hits.groupBy(*points.columns)
-        .agg(first.alias("_zone"))
+        near.join(rings, "_priority", "left")
+        .groupBy(*points.columns)
+        .agg(first["_name"].alias("_zone"))
         .withColumn(
             "zone",
             F.when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit(None).cast("string")).otherwise(

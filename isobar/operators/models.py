@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 from isobar.functions.calendar import local_hour
 from isobar.session import ensure_checkpoint_dir
 
-MAX_ITERATIONS = 100
-
 
 def monthly_profiles(temperatures: DataFrame, cities: DataFrame, year: int) -> DataFrame:
     """``city, vec``: the 12 monthly mean temperatures of ``year`` for each
@@ -51,16 +49,10 @@ def _distance(vec: Column, centre: list[float]) -> Column:
 
 def _nearest(vec: Column, centres: list[list[float]]) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
-    best, best_d = F.lit(0), _distance(vec, centres[0])
-    for j in range(1, len(centres)):
-        d = _distance(vec, centres[j])
-        closer = d < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best
+    return F.array_min(F.array(*(F.struct(_distance(vec, c), F.lit(j)) for j, c in enumerate(centres))))["col2"]
 
 
-def kmeans_clusters(points: DataFrame, k: int = 4, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def kmeans_clusters(points: DataFrame, k: int = 4) -> DataFrame:
     """``city, cluster, distance`` by k-means from the first k cities by name."""
     ensure_checkpoint_dir(points.sparkSession)
     pts = points.select("city", "vec").checkpoint(eager=True)
@@ -69,7 +61,7 @@ def kmeans_clusters(points: DataFrame, k: int = 4, max_iterations: int = MAX_ITE
         return pts.select("city", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     centres = [list(r["vec"]) for r in init]
     dims = len(centres[0])
-    for _ in range(max_iterations):
+    while True:
         assigned = pts.withColumn("cluster", _nearest(F.col("vec"), centres))
         means = assigned.groupBy("cluster").agg(
             *[F.avg(F.col("vec")[i]).alias(f"d{i}") for i in range(dims)]

@@ -5,14 +5,10 @@ partial moments per city and period (``n``, ``sum``, ``m2`` = sum of squared
 deviations, ``min``, ``max``), which Spark computes with map-side partial
 aggregation, so a city that reports every few minutes collapses to one row
 per period before any shuffle.  The small partial table is then joined to
-the city list and the moments are merged per zone with the parallel
-(Chan et al.) rule:
+the city list and merged per zone in one aggregation.  For this, means are
+measured from a fixed centre c, the middle of the measure's valid range:
 
-    N = sum(n_i), mean = sum(sum_i) / N,
-    M2 = sum(m2_i) + sum(n_i * (mean_i - mean)^2).
-
-Merging needs each group's mean first, so it runs as two aggregations and a
-join of the partials to their group means, never as a window over a group.
+    M2 = sum(m2_i) + sum(n_i * (mean_i - c)^2) - N * (mean - c)^2.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.operators.validate import NUMERIC_MEASURES
+from isobar.operators.validate import MEASURE_BOUNDS, NUMERIC_MEASURES
 
 STAT_COLUMNS = ["n", "mean", "stdev", "min", "max"]
 
@@ -77,33 +73,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out
 
 
-def merge_moments(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial moments into ``keys + n, mean, stdev, min, max``.
+def merged_stats() -> list[Column]:
+    """Aggregates of partial moments (``measure, n, sum, m2, min, max``): n, mean, stdev, min, max."""
+    centres = [F.when(F.col("measure") == m, F.lit((low + high) / 2)) for m, (low, high) in MEASURE_BOUNDS.items()]
+    centre = F.coalesce(*centres, F.lit(0.0))
+    n, away = F.sum("n"), F.col("sum") / F.col("n") - centre
+    between = F.sum(F.col("n") * away * away) - F.pow(F.sum(F.col("n") * away), F.lit(2.0)) / n
+    spread = F.sqrt(F.greatest((F.sum("m2") + between) / n, F.lit(0.0)))
+    return [
+        n.alias("n"),
+        (F.sum("sum") / n).alias("mean"),
+        F.when(F.min("min") == F.max("max"), F.lit(0.0)).otherwise(spread).alias("stdev"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    ]
 
-    Null keys form groups of their own.  With no keys the whole table is one
-    group, keyed by a constant so the mean is still attached by an equi-join.
-    """
-    if not keys:
-        merged = merge_moments(partials.withColumn("_one", F.lit(1)), ["_one"])
-        return merged.drop("_one")
-    totals = partials.groupBy(*keys).agg(
-        F.sum("n").alias("_N"),
-        (F.sum("sum") / F.sum("n")).alias("_mean"),
-        F.min("min").alias("_min"),
-        F.max("max").alias("_max"),
-    )
-    spread = null_safe_join(partials, totals.select(*keys, "_mean"), keys)
-    between = F.col("n") * (F.col("sum") / F.col("n") - F.col("_mean")) ** 2
-    m2 = spread.groupBy(*keys).agg(F.sum(F.col("m2") + between).alias("_M2"))
-    merged = null_safe_join(totals, m2, keys)
-    return merged.select(
-        *keys,
-        F.col("_N").alias("n"),
-        F.col("_mean").alias("mean"),
-        F.sqrt(F.greatest(F.col("_M2") / F.col("_N"), F.lit(0.0))).alias("stdev"),
-        F.col("_min").alias("min"),
-        F.col("_max").alias("max"),
-    )
+
+def merge_moments(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge partial moments into ``keys + n, mean, stdev, min, max``; null keys form groups of their own."""
+    return partials.groupBy(*keys).agg(*merged_stats())
 
 
 def numeric_readings(readings: DataFrame, measures: Sequence[str] = NUMERIC_MEASURES) -> DataFrame:
@@ -150,21 +138,11 @@ def zone_stats_rollup(readings: DataFrame, zones_of_cities: DataFrame, measure:
     partials = city_period_moments(readings, "month", [measure]).join(
         zones_of_cities.select("city", "zone"), "city"
     )
-    levels = [
-        ("month", ["zone", "year", "month"]),
-        ("year", ["zone", "year"]),
-        ("zone", ["zone"]),
-        ("all", []),
-    ]
-    out = None
-    for name, keys in levels:
-        s = merge_moments(partials, keys)
-        for k in ("zone", "year", "month"):
-            if k not in keys:
-                s = s.withColumn(k, F.lit(None).cast("string" if k == "zone" else "int"))
-        s = s.select(F.lit(name).alias("level"), "zone", "year", "month", *STAT_COLUMNS)
-        out = s if out is None else out.unionByName(s)
-    return out
+    level = F.grouping_id()
+    names = F.when(level == 0, "month").when(level == 1, "year").when(level == 3, "zone").otherwise("all")
+    return partials.rollup("zone", "year", "month").agg(names.alias("level"), *merged_stats()).select(
+        "level", "zone", "year", "month", *STAT_COLUMNS
+    )
 
 
 def daily_city_stats(readings: DataFrame) -> DataFrame:

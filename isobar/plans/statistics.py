@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.functions.calendar import hour_start
 from isobar.functions.calendar import local_hour, local_time
 from isobar.operators import geo
 from isobar.operators import stats as st
@@ -159,7 +160,7 @@ def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature range per city on its local calendar day."""
     readings, zones = _inputs(spark, data_dir, ["temperature"])
     hourly = (
-        readings.withColumn("hour", F.date_trunc("hour", "ts"))
+        readings.withColumn("hour", hour_start("ts"))
         .groupBy("city", "hour")
         .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
     )
