@@ -7,7 +7,7 @@ The command line (``python -m isobar``) and the tests use these tables.
 
 from __future__ import annotations
 
-from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, seasonal_gap, statistics
+from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, reports, seasonal_gap, statistics
 
 JOBS = {
     "preprocess_readings": ingest.preprocess_readings,
@@ -72,6 +72,13 @@ JOBS = {
     "upsert_latest_readings": incremental.upsert_latest_readings,
     "refresh_monthly_stats": incremental.refresh_monthly_stats,
     "climate_clusters": models.climate_clusters,
+    "clear_spring_cities": reports.clear_spring_cities,
+    "climate_report": reports.climate_report,
+    "zone_stats_by_local_month": reports.zone_stats_by_local_month,
+    "reading_gap_summary": reports.reading_gap_summary,
+    "recover_misfiled_readings": reports.recover_misfiled_readings,
+    "heat_waves": reports.heat_waves,
+    "monthly_stats_revisions": reports.monthly_stats_revisions,
     "temperature_anomaly_model": models.temperature_anomaly_model,
 }
 
@@ -131,4 +138,8 @@ CHECK_SQL = {
     "clear_springs_lines": exports.CLEAR_SPRINGS_LINES_SQL,
     "upsert_latest_readings": incremental.UPSERT_LATEST_READINGS_SQL,
     "refresh_monthly_stats": statistics.MONTHLY_ZONE_STATS_SQL,
+    "clear_spring_cities": reports.CLEAR_SPRING_CITIES_SQL,
+    "zone_stats_by_local_month": reports.ZONE_STATS_BY_LOCAL_MONTH_SQL,
+    "reading_gap_summary": reports.READING_GAP_SUMMARY_SQL,
+    "heat_waves": reports.HEAT_WAVES_SQL,
 }
