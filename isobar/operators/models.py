@@ -6,12 +6,13 @@
 - ``temperature_anomalies``: a per-city harmonic regression of temperature
   on the seasonal and daily cycle.  The normal equations are summed with a
   distributed aggregation (one row of cross-products per city); only the
-  5x5 solve per city runs in pandas, over that one-row-per-city table.
+  5x5 solves run in pandas, many cities at a time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -98,16 +99,17 @@ COEF_SCHEMA = T.StructType(
 )
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Least-squares coefficients from each city's summed cross-products."""
     n = len(FEATURES)
-    row = pdf.iloc[0]
-    xtx = np.zeros((n, n))
-    for i in range(n):
-        for j in range(i, n):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
-    xty = np.array([row[f"xy_{i}"] for i in range(n)])
-    coef, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
-    return pd.DataFrame({"city": [row["city"]], "coef": [coef.tolist()]})
+    for rows in batches:
+        xtx = np.empty((len(rows), n, n))
+        for i in range(n):
+            for j in range(i, n):
+                xtx[:, i, j] = xtx[:, j, i] = rows[f"xx_{i}_{j}"]
+        xty = np.stack([rows[f"xy_{i}"] for i in range(n)], axis=1)
+        coef = np.einsum("cij,cj->ci", np.linalg.pinv(xtx, rcond=1e-10, hermitian=True), xty)
+        yield pd.DataFrame({"city": rows["city"], "coef": list(coef)})
 
 
 def fit_cycles(features: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def fit_cycles(features: DataFrame) -> DataFrame:
     sums = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}") for i in range(n) for j in range(i, n)]
     sums += [F.sum(F.col(FEATURES[i]) * F.col("value")).alias(f"xy_{i}") for i in range(n)]
     normal = features.groupBy("city").agg(*sums)
-    return normal.groupBy("city").applyInPandas(_solve, COEF_SCHEMA)
+    return normal.mapInPandas(_solve, COEF_SCHEMA)
 
 
 def temperature_anomalies(temperatures: DataFrame, offsets: DataFrame, threshold: float = 3.0) -> DataFrame:
