@@ -112,11 +112,12 @@ def test_mix_meets_its_targets(spark, nothing):
         got[r["source"]] += r["_times"] * r["_size"]
         size[r["source"]] += r["_size"]
         target[r["source"]] = r["_target"]
-    # Weights 3, 1, 2, 3 for a, b, c and null; only large sources stay below twice their size.
-    level = (1.5 * total - sum(2 * size[s] for s in "c")) / 7 if 2 * size["c"] < 3 * total / 9 else None
-    assert sum(target.values()) == pytest.approx(1.5 * total)
-    assert all(target[s] <= 2 * size[s] + 1e-6 for s in target)
-    assert level is None or target["b"] == pytest.approx(min(level, 2 * size["b"]), rel=0.5)
+    weight, spent, capped = {"a": 3, "b": 1, "c": 2, None: 3}, 1.5 * total, set()
+    while over := {s for s in set(size) - capped if 2 * size[s] < weight[s] * spent / sum(weight[x] for x in set(size) - capped)}:
+        capped |= over
+        spent = 1.5 * total - sum(2 * size[s] for s in capped)
+    level = spent / sum(weight[s] for s in set(size) - capped)
+    assert capped and target == pytest.approx({s: 2 * size[s] if s in capped else level * weight[s] for s in size})
     assert all(abs(got[s] - target[s]) <= 60 for s in target)
     assert mixing.mixed(nothing).count() == 0
 
