@@ -64,7 +64,8 @@ class Trees:
     """
 
     def __init__(self, prints: np.ndarray, groups: np.ndarray):
-        self.prints = prints
+        # Unsigned, since numpy counts the bits of a signed number's absolute value.
+        prints = self.prints = prints.astype(np.int64).view(np.uint64)
         parents, distances, nodes = [], [], []
         self.root = np.empty(len(prints), np.int64)
         left, key = np.arange(len(prints)), groups

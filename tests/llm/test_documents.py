@@ -167,7 +167,9 @@ def test_fingerprints_and_groups_by_brute_force(odd, nothing):
 def test_trees_find_every_link_also_in_split_shards(spark, most):
     draw = random.Random(4)
     centres = [draw.getrandbits(63) for _ in range(6)]
-    prints = sorted({draw.choice(centres) ^ sum(1 << b for b in draw.sample(range(62), draw.randint(0, 4))) for _ in range(300)})
+    bits = [*range(56), *[63] * 30]  # the sign bit differs often
+    unsigned = {draw.choice(centres) ^ sum({1 << b for b in draw.sample(bits, draw.randint(0, 4))}) for _ in range(300)}
+    prints = sorted(p - (p >> 63 << 64) for p in unsigned)
     top = list(range(len(prints)))
 
     def find(i):
@@ -177,7 +179,7 @@ def test_trees_find_every_link_also_in_split_shards(spark, most):
 
     for i, a in enumerate(prints):
         for j in range(i):
-            if bin(a ^ prints[j]).count("1") <= 3:
+            if bin((a ^ prints[j]) % 2**64).count("1") <= 3:
                 top[find(i)] = find(j)
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     component = {r["node"]: r["component"] for r in simhash.connected(simhash.shard_stars(table, 3, most)).collect()}
