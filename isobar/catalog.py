@@ -79,6 +79,7 @@ JOBS = {
     "recover_misfiled_readings": reports.recover_misfiled_readings,
     "heat_waves": reports.heat_waves,
     "monthly_stats_revisions": reports.monthly_stats_revisions,
+    "estimate_from_neighbours": reports.estimate_from_neighbours,
     "temperature_anomaly_model": models.temperature_anomaly_model,
 }
 
@@ -142,4 +143,5 @@ CHECK_SQL = {
     "zone_stats_by_local_month": reports.ZONE_STATS_BY_LOCAL_MONTH_SQL,
     "reading_gap_summary": reports.READING_GAP_SUMMARY_SQL,
     "heat_waves": reports.HEAT_WAVES_SQL,
+    "estimate_from_neighbours": reports.ESTIMATE_FROM_NEIGHBOURS_SQL,
 }

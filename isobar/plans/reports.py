@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from isobar.functions.calendar import hour_start, local_time
 from isobar.functions.parsing import measure_from_file
 from isobar.operators import clear_sky as cs
-from isobar.operators import quality, seasons, stats
+from isobar.operators import neighbours, quality, seasons, stats
 from isobar.operators.validate import LABEL_MEASURE, NUMERIC_MEASURES, clean_readings
 from isobar.plans.clear_sky import label_readings
 from isobar.plans.geography import city_zones_of
 from isobar.plans.incremental import READING_KEY, latest_per_key
 from isobar.plans.ingest import read_clean_readings, write_clean_readings
 from isobar.plans.sql import with_clean, with_clean_and_zones
-from isobar.plans.statistics import daily_temperature_range
+from isobar.plans.statistics import daily_city_stats, daily_temperature_range
 from isobar.session import job_dir
 from isobar.sinks.files import write_parquet
 from isobar.sources.tables import WeatherTables
@@ -199,3 +199,30 @@ def monthly_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n1").alias("n_final"),
         (F.sum("s1") / F.sum("n1")).alias("mean_final"),
     )
+
+
+def estimate_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures estimated from the three nearest cities, to fill missing days and expose faulty stations."""
+    daily = daily_city_stats(spark, data_dir).where("measure = 'temperature'").select("city", "date", "mean")
+    located = city_zones_of(spark, data_dir).where("abs(lat) <= 90 and abs(lon) <= 180")
+    return neighbours.estimates(daily, located.select("city", "lat", "lon"))
+
+
+ESTIMATE_FROM_NEIGHBOURS_SQL = with_clean_and_zones(
+    """
+, daily AS (SELECT city, CAST(ts AS DATE) AS date, month(ts) AS month, avg(value) AS mean
+            FROM clean WHERE measure = 'temperature' GROUP BY ALL),
+normals AS (SELECT city, month, avg(mean) AS normal FROM daily GROUP BY ALL),
+places AS (SELECT DISTINCT city, radians(lat) AS lat, radians(lon) AS lon FROM city_zones
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND city IN (SELECT city FROM daily)),
+pairs AS (SELECT a.city, b.city AS neighbour,
+                 min(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)) AS apart
+          FROM places a JOIN places b ON a.city <> b.city GROUP BY ALL),
+nearest AS (SELECT city, neighbour FROM pairs QUALIFY row_number() OVER (PARTITION BY city ORDER BY apart, neighbour) <= 3),
+suggested AS (SELECT nearest.city, date, month, avg(mean - normal) AS departure, count(*) AS n
+              FROM nearest JOIN daily ON daily.city = neighbour JOIN normals USING (month)
+              WHERE normals.city = neighbour GROUP BY ALL)
+SELECT s.city, s.date, d.mean, normal + departure AS expected, CAST(n AS INTEGER) AS n_neighbours
+FROM suggested s JOIN normals USING (city, month) LEFT JOIN daily d ON d.city = s.city AND d.date = s.date
+"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from isobar.catalog import JOBS
 from isobar.operators import models as md
+from isobar.operators.neighbours import nearest_cities
 from isobar.operators.ranking import positions_within
 from isobar.operators.validate import NUMERIC_MEASURES, clean_readings
 from isobar.operators import geo
@@ -111,3 +112,27 @@ def test_keyed_table_applies_each_batch_once(spark, tmp_path):
     assert table.merge(batch, part, combine, batch=0) is None  # a replay is skipped
     table.merge(spark.createDataFrame([("a1", 10)], schema), part, combine, batch=1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a1", 11), ("a2", 2), ("b1", 5)]
+
+
+def test_nearest_cities_match_all_pairs(spark):
+    """Clusters, lone places, one city with two locations, and the date line."""
+    rng = random.Random(5)
+    places = [(f"c{i}", rng.gauss(45, 0.5), rng.gauss(9, 0.5)) for i in range(60)]
+    places += [("c0", -40.0, 170.0), ("east", 0.0, 179.9), ("west", 0.0, -179.9), ("pole", 90.0, 0.0), ("twin", 45.0, 9.0), ("twin2", 45.0, 9.0)]
+
+    def apart(a, b):
+        (la, oa), (lb, ob) = (tuple(map(math.radians, p[1:])) for p in (a, b))
+        return math.sin((la - lb) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((oa - ob) / 2) ** 2
+
+    expected = set()
+    for city in {p[0] for p in places}:
+        best = {}
+        for a in places:
+            for b in places:
+                if a[0] == city != b[0]:
+                    best[b[0]] = min(best.get(b[0], 9.0), apart(a, b))
+        expected |= {(city, n) for n in sorted(best, key=lambda n: (best[n], n))[:3]}
+    found = nearest_cities(spark.createDataFrame(places, "city string, lat double, lon double"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert nearest_cities(spark.createDataFrame(places[:2], "city string, lat double, lon double")).count() == 2
+    assert nearest_cities(spark.createDataFrame([], "city string, lat double, lon double")).count() == 0

@@ -18,6 +18,7 @@ from isobar.sinks.files import write_text_lines
 from isobar.sinks.keyed_table import KeyedTable
 from isobar.sources.csv_files import scan_readings
 from isobar.sources.tables import CITY_ATTRIBUTES_SCHEMA, WEATHER_RAW_SCHEMA, ZONES_SCHEMA
+from isobar.streaming import jobs
 
 SQUARE = [{"lon": 0.0, "lat": 0.0}, {"lon": 10.0, "lat": 0.0}, {"lon": 10.0, "lat": 10.0}, {"lon": 0.0, "lat": 10.0}]
 
@@ -102,3 +103,20 @@ def test_wide_exports_to_all_three_answers(spark, tmp_path):
         ("gap", 12.0), ("position2017", 1.0), ("position2016", 1.0)
     }
     assert sum(r["question"] == "monthly_stats" for r in report) == 4 * 4
+
+
+def test_silences_do_not_depend_on_batches(spark, tmp_path):
+    """Exactly six hours are no silence; a late delivery closes one that was reported."""
+    start = dt.datetime(2016, 3, 1)
+
+    def alerts(*seen):
+        rows = [("temperature.csv", None, None, city, start + dt.timedelta(hours=h, microseconds=us)) for city, h, us in seen]
+        spark.createDataFrame(rows, WEATHER_RAW_SCHEMA).write.mode("append").parquet(str(tmp_path / "landing"))
+        places = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+        jobs.start_silent_stations_stream(spark, *places).awaitTermination()
+        found = jobs.read_silent_stations(spark, places[1]).collect()
+        return sorted((r["city"], r["last_seen"].hour, r["resumed_at"] and r["resumed_at"].hour) for r in found)
+
+    assert alerts(("A", 0, 0), ("A", 6, 0), ("A", 12, 1), ("B", 0, 0)) == [("A", 6, 12), ("B", 0, None)]
+    assert alerts(("B", 20, 0)) == [("A", 6, 12), ("A", 12, None), ("B", 0, 20)]
+    assert alerts(("B", 6, 0), ("B", 12, 0), ("B", 18, 0)) == [("A", 6, 12), ("A", 12, None)]
