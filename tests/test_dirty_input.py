@@ -120,3 +120,22 @@ def test_silences_do_not_depend_on_batches(spark, tmp_path):
     assert alerts(("A", 0, 0), ("A", 6, 0), ("A", 12, 1), ("B", 0, 0)) == [("A", 6, 12), ("B", 0, None)]
     assert alerts(("B", 20, 0)) == [("A", 6, 12), ("A", 12, None), ("B", 0, 20)]
     assert alerts(("B", 6, 0), ("B", 12, 0), ("B", 18, 0)) == [("A", 6, 12), ("A", 12, None)]
+
+
+def test_wide_export_in_several_files_is_named_by_its_folder(spark, tmp_path):
+    export = tmp_path / "temperature.csv"
+    export.mkdir()
+    header = 'datetime,"A\r\nB", A,"x, ""y"""\n'
+    (export / "1.csv").write_text(header + "2016-03-01 01:00:00,280,,281\n", newline="")
+    (export / "2.csv").write_text(header + "2016-03-01 02:00:00,,282,\n", newline="")
+    found = clean_wide_exports(spark, [str(export)], str(tmp_path / "clean")).select("measure", "city", "value").collect()
+    assert sorted(map(tuple, found)) == [
+        ("temperature", " A", 282.0), ("temperature", "A\r\nB", 280.0), ("temperature", 'x, "y"', 281.0)
+    ]
+
+
+def test_wide_export_with_two_character_line_ends(spark, tmp_path):
+    export = tmp_path / "humidity.csv"
+    export.write_text("datetime,Alba,Brunn\r\n2016-03-01 01:00:00,50,60\r\n", newline="")
+    found = clean_wide_exports(spark, [str(export)], str(tmp_path / "clean")).select("city", "value").collect()
+    assert sorted(map(tuple, found)) == [("Alba", 50.0), ("Brunn", 60.0)]
