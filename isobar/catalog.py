@@ -78,6 +78,7 @@ JOBS = {
     "reading_gap_summary": reports.reading_gap_summary,
     "recover_misfiled_readings": reports.recover_misfiled_readings,
     "heat_waves": reports.heat_waves,
+    "cold_spells": reports.cold_spells,
     "monthly_stats_revisions": reports.monthly_stats_revisions,
     "estimate_from_neighbours": reports.estimate_from_neighbours,
     "temperature_anomaly_model": models.temperature_anomaly_model,
@@ -143,5 +144,6 @@ CHECK_SQL = {
     "zone_stats_by_local_month": reports.ZONE_STATS_BY_LOCAL_MONTH_SQL,
     "reading_gap_summary": reports.READING_GAP_SUMMARY_SQL,
     "heat_waves": reports.HEAT_WAVES_SQL,
+    "cold_spells": reports.COLD_SPELLS_SQL,
     "estimate_from_neighbours": reports.ESTIMATE_FROM_NEIGHBOURS_SQL,
 }

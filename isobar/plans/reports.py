@@ -143,28 +143,36 @@ def recover_misfiled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(valid).drop("n_versions").join(known, READING_KEY, "left_anti")
 
 
-def heat_waves(spark: SparkSession, data_dir: str, share: float = 0.9, least_days: int = 3) -> DataFrame:
-    """Runs of at least ``least_days`` days hotter than ``share`` of a city's days."""
-    days = daily_temperature_range(spark, data_dir).select("city", "zone", "local_date", "max")
+def unusual_runs(days: DataFrame, share: float, least_days: int) -> DataFrame:
+    """Runs of at least ``least_days`` days whose ``level`` is above that of ``share`` of a city's days.
+
+    ``days`` has ``city, zone, local_date, level``.
+    """
     limits = days.groupBy("city", "zone").agg(
-        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY max)").alias("threshold")
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY level)").alias("threshold")
     )
-    hot = stats.null_safe_join(days, limits, ["city", "zone"]).where("max > threshold")
+    unusual = stats.null_safe_join(days, limits, ["city", "zone"]).where("level > threshold")
     order = F.row_number().over(Window.partitionBy("city", "zone").orderBy("local_date"))
     return (
-        hot.withColumn("run", F.date_sub("local_date", order))
+        unusual.withColumn("run", F.date_sub("local_date", order))
         .groupBy("city", "zone", "run", "threshold")
         .agg(
             F.min("local_date").alias("start_date"),
             F.max("local_date").alias("end_date"),
             F.count("*").cast("int").alias("days"),
-            F.max("max").alias("peak"),
+            F.max("level").alias("peak"),
         )
         .where(F.col("days") >= least_days)
         .select("city", "zone", "start_date", "end_date", "days", "peak", "threshold")
     )
 
 
+def heat_waves(spark: SparkSession, data_dir: str, share: float = 0.9, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` days hotter than ``share`` of a city's days."""
+    days = daily_temperature_range(spark, data_dir).select("city", "zone", "local_date", F.col("max").alias("level"))
+    return unusual_runs(days, share, least_days)
+
+
 HEAT_WAVES_SQL = with_clean_and_zones(
     """
 , days AS (SELECT city, zone, CAST(ts + to_hours(utc_offset) AS DATE) AS day, max(value) AS top
@@ -178,6 +186,29 @@ FROM hot GROUP BY city, zone, run, threshold HAVING count(*) >= 3
 )
 
 
+def cold_spells(spark: SparkSession, data_dir: str, share: float = 0.9, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` days whose minimum is below that of ``share`` of a city's days.
+
+    ``peak`` is the coldest reading of the run.
+    """
+    days = daily_temperature_range(spark, data_dir).select("city", "zone", "local_date", (-F.col("min")).alias("level"))
+    return unusual_runs(days, share, least_days).withColumns({c: -F.col(c) for c in ("peak", "threshold")})
+
+
+COLD_SPELLS_SQL = with_clean_and_zones(
+    """
+, days AS (SELECT city, zone, CAST(ts + to_hours(utc_offset) AS DATE) AS day, min(value) AS low
+           FROM joined WHERE measure = 'temperature' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city, zone ORDER BY low DESC) AS place, count(*) OVER (PARTITION BY city, zone) AS n FROM days),
+limits AS (SELECT city, zone, max(low) AS threshold FROM ranked WHERE place >= 0.9 * n GROUP BY ALL),
+cold AS (SELECT days.*, threshold, day - CAST(row_number() OVER (PARTITION BY days.city, days.zone ORDER BY day) AS INTEGER) AS run
+         FROM days JOIN limits ON days.city = limits.city AND days.zone IS NOT DISTINCT FROM limits.zone WHERE low < threshold)
+SELECT city, zone, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INTEGER) AS days, min(low) AS peak, threshold
+FROM cold GROUP BY city, zone, run, threshold HAVING count(*) >= 3
+"""
+)
+
+
 def monthly_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far later deliveries moved each monthly zone mean after its first publication.
 
