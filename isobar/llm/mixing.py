@@ -77,7 +77,8 @@ def mix_plan(
     times, and once more if its key is at most ``cutoff``.  Keys are summed in
     slices first; only the slice in which the budget ends is sorted.
     """
-    slice_no = F.floor((1 - F.exp(-F.col("_key"))) * slices).alias("slice")
+    # For large keys 1 - exp(-key) rounds to 1; they belong to the last slice.
+    slice_no = F.least(F.floor((1 - F.exp(-F.col("_key"))) * slices), F.lit(slices - 1)).alias("slice")
     sliced = documents.select("source", "_size", "_key", slice_no)
     sums = sliced.groupBy("source", "slice").agg(F.sum("_size").alias("words"))
     sizes = sums.groupBy("source").agg(F.sum("words").alias("source_size"))

@@ -122,6 +122,14 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.mixed(nothing).count() == 0
 
 
+def test_mix_takes_what_precedes_a_long_document_with_a_large_key(spark):
+    rows = [("a", 10, i / 50) for i in range(84)] + [("a", 160, 40.0)]
+    sized = spark.createDataFrame(rows, "source string, _size long, _key double")
+    taken = mixing.times_taken(sized, mixing.mix_plan(sized, weights=(1,), share=0.85)).collect()
+    assert taken[0]["_target"] == pytest.approx(850)
+    assert sum(r["_times"] * r["_size"] for r in taken) == 840
+
+
 def test_mix_of_odd_rows_repeats_whole_rows(odd):
     mixed = mixing.mixed(odd)
     assert mixed.columns == odd.columns
