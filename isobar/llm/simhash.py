@@ -188,10 +188,12 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_groups(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
-    """``fingerprints`` (``doc_id, fingerprint``) with ``component_id``.
+    """``fingerprints`` (``doc_id, fingerprint``) with ``component`` and ``component_id``.
 
-    Documents are linked when their fingerprints differ in at most ``radius`` bits;
-    the component is the smallest ``doc_id`` that links reach.
+    Documents are linked when their fingerprints differ in at most ``radius`` bits.
+    ``component`` is one of the fingerprints that links reach, the same for the whole
+    group and for no other; ``component_id`` is the smallest ``doc_id`` there, which
+    groups share if ids repeat or are null.
     """
     distinct = stored(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     found = connected(shard_stars(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
@@ -199,23 +201,23 @@ def near_groups(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(grouped.join(smallest, "component").select("fingerprint", "component_id"), "near-groups")
+    named = stored(grouped.join(smallest, "component").select("fingerprint", "component", "component_id"), "near-groups")
     return fingerprints.join(named, "fingerprint")
 
 
 def without_near_copies(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    Null and empty texts form one group.  Of rows that share this ``doc_id`` and
-    fingerprint one stays; a group whose ids are all null keeps one row.
+    Null and empty texts form one group.  Each group keeps exactly one row, also if
+    several of its rows have this ``doc_id``, if other groups have it too, or if all
+    its ids are null.
     """
     kept = [F.col(c) for c in docs.columns]
     rows = docs.select(F.struct(*kept).alias("doc"), "text", F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     rows = stored(fingerprinted(rows, words).drop("text"), "fingerprinted-documents")
     small = rows.select("row", "doc_id", "fingerprint")
     groups = near_groups(small, radius)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id", "doc_id").agg(
-        F.min("row").alias("row")
-    )
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    stays = first.groupBy("component").agg(F.min("row").alias("row"))
     if_other = small.join(stays.select("row"), "row", "left_anti")
     return rows.join(if_other.select("row"), "row", "left_anti").select("doc.*")

@@ -171,6 +171,13 @@ def test_fingerprints_and_groups_by_brute_force(odd, nothing):
     assert simhash.without_near_copies(nothing).count() == 0
 
 
+def test_every_group_of_near_copies_keeps_a_row_whatever_its_ids(spark):
+    texts = [f"{name} " * 3 + LONG[i * 900 : i * 900 + 400] for i, name in enumerate(["north", "south", "east", "west"])]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3])]
+    left = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in left) == sorted(zip(texts, [0, 0, 7, 7], strict=True))
+
+
 @pytest.mark.parametrize("most", [20_000, 40])
 def test_trees_find_every_link_also_in_split_shards(spark, most):
     draw = random.Random(4)
