@@ -20,11 +20,17 @@ from pyspark.sql import types as T
 
 from isobar.llm.columns import with_values
 
-INLINE = frozenset(
+FORMULA = frozenset(
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+INLINE = FORMULA | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style head title noscript template svg math iframe object select textarea button".split())
+UNSEEN = frozenset(
+    "script style head title noscript template svg annotation annotation-xml mphantom iframe object select textarea button".split()
+)
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noframes noscript script style template".split())
 SPACE = re.compile(r"\s+")
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -46,7 +52,14 @@ class Blocks(HTMLParser):
             self.found.append((text, self.around, self.linked))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        """What may not stand in a head ends it, since its end tag and the body's start tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self._close_until(("head",))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.flush()
             if tag in ("body", "main", "article", "nav", "div", "p"):
@@ -55,6 +68,8 @@ class Blocks(HTMLParser):
                 self._close_until(("p",))
         elif tag == "br":
             self.parts.append(" ")
+        elif self.parts and (tag == "mtd" or self.open and self.open[-1][0] == "mfrac"):
+            self.parts.append(" ")  # cells, and the two numbers of a fraction, don't run together
         if tag in VOID:
             return
         named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
@@ -78,6 +93,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and not data.isspace():
+            self._end_head()
         if self.unseen:
             return
         if not self.parts or not self.around:
