@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import byte_pairs, exact_copies, mixing, queries, simhash, toxicity
-from isobar.llm.columns import stored
+from isobar.llm.columns import stored, whole_text
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,9 +39,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, source, ids, n_tokens`` of every document."""
-    ids = byte_pairs.encoded(docs.select("doc_id", "source", "text"), queries.rank_file()).drop("text")
-    return ids.withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id, source, ids, n_tokens`` of every document, and whether its ids give back the text.
+
+    ``decoded_sha256`` is the digest of the text decoded from the ids; ``restored``
+    tells whether the document's own text has the same one.
+    """
+    texts = docs.select("doc_id", "source", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
+    both = byte_pairs.encoded(texts, queries.rank_file(), back=True).withColumn("decoded_sha256", F.sha2("text", 256))
+    return both.select(
+        "doc_id",
+        "source",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("text_sha256")).alias("restored"),
+    )
 
 
 STAGES = [

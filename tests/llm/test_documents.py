@@ -17,6 +17,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from isobar.llm import byte_pairs, exact_copies, mixing, sharding, simhash, winnowing
 
 SCHEMA = "doc_id long, text string, source string, kept string, row string, score string, slot string, ids string"
@@ -85,6 +86,13 @@ def test_token_ids_equal_those_of_the_library(spark, odd, nothing):
     assert byte_pairs.encoded(nothing, rank_file()).count() == 0
 
 
+def test_last_stage_tells_whether_ids_give_back_the_text(spark, odd):
+    rows = corpus_pipeline.tokenise(spark, odd, "").collect()
+    digests = [hashlib.sha256((text or "").encode()).hexdigest() for _, text, *_ in odd_rows()]
+    assert sorted(r["decoded_sha256"] for r in rows) == sorted(digests)
+    assert all(r["restored"] and r["n_tokens"] == len(r["ids"]) for r in rows)
+
+
 def test_transducer_encodes_random_pieces_like_the_library():
     ranks = byte_pairs.parse_ranks(byte_pairs.read_rank_file(rank_file()))
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
