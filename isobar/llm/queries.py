@@ -96,8 +96,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return sharding.placed(documents(spark, data_dir).select("doc_id"), SHARDS)
+    """The shard of every document, from the table that holds the whole documents by shard."""
+    return sharding.written(documents(spark, data_dir), SHARDS).select("doc_id", "shard")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.llm.columns import run_folder
+
 SLOTS = 65_537
 
 
@@ -46,3 +48,15 @@ def placed(docs: DataFrame, shards: list[str], key: str = "doc_id", slots: int =
     table = spark.createDataFrame([(i, shards[o]) for i, o in enumerate(owners)], "slot int, shard string")
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")
     return docs.drop("slot", "shard").withColumn("slot", slot).join(F.broadcast(table), "slot", "left")
+
+
+def written(docs: DataFrame, shards: list[str], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
+    """``docs`` written whole to the shared folder, one folder per shard, and read back with ``shard``.
+
+    Rows are brought together by shard first, so that a shard has few files; large
+    shards are split over several tasks.
+    """
+    path = run_folder(docs.sparkSession, "shards")
+    rows = placed(docs, shards, key, slots).drop("slot").hint("rebalance", F.col("shard"))
+    rows.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)

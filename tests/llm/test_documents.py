@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from isobar.llm import byte_pairs, exact_copies, mixing, sharding, simhash, winnowing
+from isobar.llm import byte_pairs, exact_copies, mixing, queries, sharding, simhash, winnowing
 
 SCHEMA = "doc_id long, text string, source string, kept string, row string, score string, slot string, ids string"
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -158,6 +158,18 @@ def test_shards_share_slots_evenly_and_keep_most_when_one_goes(odd, nothing):
         sharding.lookup_table(["a", "a"])
 
 
+def test_shards_hold_whole_documents(spark, odd, tmp_path):
+    names = ["n0", "n1", "n2"]
+    table = sharding.written(odd, names)
+    assert sorted(table.columns) == sorted(set(odd.columns) - {"slot"} | {"shard"})
+    assert all("/shard=n" in name for name in table.inputFiles())
+    expected = sharding.placed(odd, names).select("doc_id", "text", "source", "shard")
+    assert collections.Counter(table.select(expected.columns).collect()) == collections.Counter(expected.collect())
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.shard_placement(spark, str(tmp_path))
+    assert found.count() == len(odd_rows()) and all("/shard=shard-" in name for name in found.inputFiles())
+
+
 def brute_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
