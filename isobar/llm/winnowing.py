@@ -94,25 +94,29 @@ def compared(docs: DataFrame, column: str, others: list[str]) -> DataFrame:
     """``docs`` without its text columns, with fingerprints and their likeness.
 
     Adds ``<name>_fingerprint`` for ``column`` and each of ``others``, the hashes in
-    text order as eight hexadecimal digits each, and ``like_<other>``, 0 to 1.
+    text order as eight hexadecimal digits each, ``<name>_positions``, the character
+    at which each hash's run starts, and ``like_<other>``, 0 to 1.
     Texts that follow each other in a column are fingerprinted once.
     """
     texts = [column, *others]
     kept = [f for f in docs.schema.fields if f.name not in texts]
     added = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in texts]
+    added += [T.StructField(f"{c}_positions", T.ArrayType(T.IntegerType())) for c in texts]
     added += [T.StructField(f"like_{c}", T.DoubleType()) for c in others]
+    kinds = [*[pa.string()] * len(texts), *[pa.list_(pa.int32())] * len(texts), *[pa.float64()] * len(others)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = lru_cache(maxsize=2 * len(texts))(lambda text: winnow(text)[0])
+        prints_of = lru_cache(maxsize=2 * len(texts))(winnow)
         for batch in batches:
             found: list[list] = [[] for _ in added]
             for row in zip(*(batch.column(c).to_pylist() for c in texts), strict=True):
-                prints = [hashes(text or "") for text in row]
+                prints, positions = zip(*(prints_of(text or "") for text in row), strict=True)
                 values = [p.astype(">u4").tobytes().hex() for p in prints]
+                values += [p.astype(np.int32) for p in positions]
                 values += [likeness(prints[0], p) for p in prints[1:]]
                 for cells, value in zip(found, values, strict=True):
                     cells.append(value)
-            arrays = [pa.array(c, pa.string() if i < len(texts) else pa.float64()) for i, c in enumerate(found)]
+            arrays = [pa.array(cells, kind) for cells, kind in zip(found, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), *arrays], [f.name for f in (*kept, *added)]
             )

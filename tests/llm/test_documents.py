@@ -251,6 +251,14 @@ def test_shared_passages_share_fingerprints(spark, odd, nothing):
     assert likes[:2] == [1.0, 1.0] and likes[2] == 0.0
 
 
+def test_compared_texts_tell_where_a_shared_passage_lies(spark):
+    passage = "this passage of fifty characters is in both texts.."
+    pair = spark.createDataFrame([(LONG[:500] + passage, "other " + passage + " end")], "text string, other string")
+    row = winnowing.compared(pair, "text", ["other"]).first()
+    a, b = ({row[f"{c}_fingerprint"][8 * i : 8 * i + 8]: at for i, at in enumerate(row[f"{c}_positions"])} for c in ("text", "other"))
+    assert {a[h] - b[h] for h in a.keys() & b.keys()} == {500 - len("other ")}
+
+
 def test_digest_is_that_of_the_text(spark):
     found = exact_copies.find_copies(spark.createDataFrame([(1, "é")], "doc_id long, text string"))[1].first()
     assert found["digest"] == hashlib.sha256("é".encode()).hexdigest()
