@@ -6,6 +6,7 @@ summarised by digests, so that results of different runs can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from isobar.llm import (
     byte_pairs,
     exact_copies,
+    fill_middle,
+    language_model,
     mixing,
     page_text,
     quality_rules,
@@ -21,6 +24,7 @@ from isobar.llm import (
     sharding,
     simhash,
     toxicity,
+    vector_clusters,
 )
 from isobar.llm.columns import stored
 
@@ -135,3 +139,56 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved behind the rest, and the text rebuilt from that."""
+    filled = fill_middle.rearranged(documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "filled.*")
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, by a model of nine tenths of them and by word frequencies alone."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    learnt_from = docs.where(~unseen)
+    counts = stored(language_model.word_counts(learnt_from), "word-counts")
+    model = language_model.train(learnt_from, counts)
+    return language_model.scored(docs, model, counts).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def vector_groups(spark: SparkSession, data_dir: str, k: int = 8, rounds: int = 10, size: int = 64) -> DataFrame:
+    """The nearest of ``k`` centroids to every embedding, with the spread of its group and of all."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    cells = vector_clusters.on_grid(vectors, "vec_id", "embedding", size)
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("key").cast("string")), 256)
+    centroids = [row["cell"] for row in cells.orderBy(draw, "cell").limit(k).collect()]
+    blocks = vector_clusters.zone_maps(cells, size)
+    centroids = vector_clusters.settled(blocks, centroids, rounds)
+    found = stored(vector_clusters.assigned(blocks, centroids), "vector-clusters")
+    spread = {row["cluster"]: row["distance"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("distance")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    about = spark.createDataFrame(
+        [(c, spread[c], sum(spread.values()), digests[c]) for c in spread],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    # One row per centroid.
+    return found.join(F.broadcast(about), "cluster").select(
+        F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
