@@ -121,22 +121,30 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def frequent(counts: DataFrame) -> DataFrame:
+    """``word, n`` of all words from some count on, as low a count as leaves at most ``SHARED_WORDS``."""
+    short = counts.where((F.col("word") != END) & (F.octet_length("word") <= SHARED_BYTES))
+    # Steps of about 4 %, so there are a few hundred whatever the corpus.
+    step = F.floor(16 * F.log2("n")).cast("int")
+    room, least = SHARED_WORDS, None
+    for row in short.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    return short.where(step >= least if least is not None else F.lit(False)).select("word", "n")
+
+
 def untrained(counts: DataFrame) -> LanguageModel:
     """The model that knows frequencies only, from the ``word_counts`` of a corpus.
 
     At most ``SHARED_WORDS`` words reach the driver, whatever the corpus.
     """
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    shared = (
-        counts.where((F.col("word") != END) & (F.octet_length("word") <= SHARED_BYTES))
-        .select("word", "n")
-        .orderBy(F.desc("n"), "word")
-        .limit(SHARED_WORDS)
-        .toArrow()
-        .combine_chunks()
-    )
-    words = pa.array(shared["word"].to_pylist(), pa.string())
-    n = shared["n"].to_numpy().astype(np.int64)
+    table = frequent(counts).toArrow().combine_chunks()
+    order = pc.sort_indices(table, [("n", "descending"), ("word", "ascending")])
+    words = table["word"].take(order).combine_chunks().cast(pa.string())
+    n = table["n"].take(order).to_numpy().astype(np.int64)
     rest = np.ones(CLASSES)
     rest[1 + GROUPS :] = PRIOR
     texts = 0
