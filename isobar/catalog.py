@@ -7,7 +7,7 @@ The command line (``python -m isobar``) and the tests use these tables.
 
 from __future__ import annotations
 
-from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, reports, seasonal_gap, statistics
+from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, reports, seasonal_gap, stations, statistics
 
 JOBS = {
     "preprocess_readings": ingest.preprocess_readings,
@@ -82,6 +82,10 @@ JOBS = {
     "monthly_stats_revisions": reports.monthly_stats_revisions,
     "estimate_from_neighbours": reports.estimate_from_neighbours,
     "temperature_anomaly_model": models.temperature_anomaly_model,
+    "labels_as_of": stations.labels_as_of,
+    "station_shifts": stations.station_shifts,
+    "regional_heat_waves": stations.regional_heat_waves,
+    "front_arrivals": stations.front_arrivals,
 }
 
 CHECK_SQL = {
@@ -146,4 +150,8 @@ CHECK_SQL = {
     "heat_waves": reports.HEAT_WAVES_SQL,
     "cold_spells": reports.COLD_SPELLS_SQL,
     "estimate_from_neighbours": reports.ESTIMATE_FROM_NEIGHBOURS_SQL,
+    "labels_as_of": stations.LABELS_AS_OF_SQL,
+    "station_shifts": stations.STATION_SHIFTS_SQL,
+    "regional_heat_waves": stations.REGIONAL_HEAT_WAVES_SQL,
+    "front_arrivals": stations.FRONT_ARRIVALS_SQL,
 }

@@ -71,6 +71,21 @@ def nearest_cities(points: DataFrame, k: int = 3) -> DataFrame:
         width = min(DIAMETER, width * WIDER)
 
 
+def cities_within(points: DataFrame, km: float, radius: float = 6371.0) -> DataFrame:
+    """``city, neighbour``: all pairs of different cities at most ``km`` apart on the globe, in both directions.
+
+    ``points`` has ``city, lat, lon``; of a city with several locations the closest counts.
+    """
+    width = 2 * math.sin(min(km / radius, math.pi) / 2)
+    around = _cubes(points, width)
+    for axis in "xyz":
+        steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
+        around = around.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step"))
+    pairs = around.alias("a").join(_cubes(points, width).alias("b"), ["x", "y", "z"])
+    near = pairs.where(F.col("a.city") != F.col("b.city")).where(_chord("a", "b") <= width)
+    return near.select(F.col("a.city").alias("city"), F.col("b.city").alias("neighbour")).distinct()
+
+
 def estimates(daily: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
     """Each city's daily mean next to what its neighbours suggest.
 

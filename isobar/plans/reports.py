@@ -232,24 +232,32 @@ def monthly_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def located_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``city, lat, lon`` of every usable location in the city list."""
+    return city_zones_of(spark, data_dir).where("abs(lat) <= 90 and abs(lon) <= 180").select("city", "lat", "lon")
+
+
 def estimate_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperatures estimated from the three nearest cities, to fill missing days and expose faulty stations."""
     daily = daily_city_stats(spark, data_dir).where("measure = 'temperature'").select("city", "date", "mean")
-    located = city_zones_of(spark, data_dir).where("abs(lat) <= 90 and abs(lon) <= 180")
-    return neighbours.estimates(daily, located.select("city", "lat", "lon"))
+    return neighbours.estimates(daily, located_cities(spark, data_dir))
 
 
-ESTIMATE_FROM_NEIGHBOURS_SQL = with_clean_and_zones(
-    """
+#: Each city's daily mean temperatures, and its three nearest cities, for statements that build on them.
+NEAREST_CITIES_SQL = """
 , daily AS (SELECT city, CAST(ts AS DATE) AS date, month(ts) AS month, avg(value) AS mean
             FROM clean WHERE measure = 'temperature' GROUP BY ALL),
-normals AS (SELECT city, month, avg(mean) AS normal FROM daily GROUP BY ALL),
 places AS (SELECT DISTINCT city, radians(lat) AS lat, radians(lon) AS lon FROM city_zones
            WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND city IN (SELECT city FROM daily)),
 pairs AS (SELECT a.city, b.city AS neighbour,
                  min(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)) AS apart
           FROM places a JOIN places b ON a.city <> b.city GROUP BY ALL),
-nearest AS (SELECT city, neighbour FROM pairs QUALIFY row_number() OVER (PARTITION BY city ORDER BY apart, neighbour) <= 3),
+nearest AS (SELECT city, neighbour FROM pairs QUALIFY row_number() OVER (PARTITION BY city ORDER BY apart, neighbour) <= 3)
+"""
+
+ESTIMATE_FROM_NEIGHBOURS_SQL = with_clean_and_zones(
+    f"""{NEAREST_CITIES_SQL},
+normals AS (SELECT city, month, avg(mean) AS normal FROM daily GROUP BY ALL),
 suggested AS (SELECT nearest.city, date, month, avg(mean - normal) AS departure, count(*) AS n
               FROM nearest JOIN daily ON daily.city = neighbour JOIN normals USING (month)
               WHERE normals.city = neighbour GROUP BY ALL)
