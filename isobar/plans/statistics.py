@@ -12,6 +12,7 @@ from isobar.operators import stats as st
 from isobar.operators.ranking import top_k
 from isobar.operators.validate import LABEL_MEASURE, NUMERIC_MEASURES, clean_readings
 from isobar.plans.sql import with_clean, with_clean_and_zones
+from isobar.sources.csv_files import scan_cities, scan_readings
 from isobar.sources.tables import WeatherTables
 
 
@@ -35,6 +36,18 @@ FROM joined WHERE measure IN ('humidity', 'pressure', 'temperature') GROUP BY AL
 )
 
 
+def monthly_zone_stats_from_files(spark: SparkSession, readings: str, city_list: str, zones: DataFrame) -> DataFrame:
+    """The monthly zone statistics of text files, where no tables are at hand.
+
+    ``readings`` is a folder that ``export_reading_lines`` wrote, with a subfolder per measure; ``city_list`` is a CSV file.
+    """
+    cells = scan_readings(spark, readings).select(
+        F.concat("measure", F.lit(".csv")).alias("source_file"), "datetime", "raw", "city", F.lit(None).cast("timestamp_ntz").alias("received_at")
+    )
+    cells = cells.where(F.col("measure").isin(*NUMERIC_MEASURES))
+    return st.monthly_zone_stats(clean_readings(cells), geo.city_zones(scan_cities(spark, city_list), zones))
+
+
 def yearly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure, zone and year: n, mean, population stdev, min, max."""
     readings, zones = _inputs(spark, data_dir)
