@@ -7,7 +7,7 @@ The command line (``python -m isobar``) and the tests use these tables.
 
 from __future__ import annotations
 
-from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, quality, reports, seasonal_gap, stations, statistics
+from isobar.plans import clear_sky, exports, geography, incremental, ingest, models, outlook, quality, reports, seasonal_gap, stations, statistics
 
 JOBS = {
     "preprocess_readings": ingest.preprocess_readings,
@@ -86,6 +86,11 @@ JOBS = {
     "station_shifts": stations.station_shifts,
     "regional_heat_waves": stations.regional_heat_waves,
     "front_arrivals": stations.front_arrivals,
+    "pressure_drops": outlook.pressure_drops,
+    "temperature_forecast": outlook.temperature_forecast,
+    "weather_sequences": outlook.weather_sequences,
+    "warming_trends": outlook.warming_trends,
+    "similar_seasons": outlook.similar_seasons,
 }
 
 CHECK_SQL = {
@@ -154,4 +159,5 @@ CHECK_SQL = {
     "station_shifts": stations.STATION_SHIFTS_SQL,
     "regional_heat_waves": stations.REGIONAL_HEAT_WAVES_SQL,
     "front_arrivals": stations.FRONT_ARRIVALS_SQL,
+    "pressure_drops": outlook.PRESSURE_DROPS_SQL,
 }
