@@ -4,7 +4,8 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet to PATH (replacing earlier output).  ``python -m isobar list``
-prints the job names.
+prints the job names.  ``python -m isobar prepare <data_dir> --out FOLDER`` makes a
+data folder of clean readings, on which all further jobs run faster.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ import argparse
 from pyspark.sql import SparkSession
 
 from isobar.catalog import JOBS
+from isobar.plans.ingest import prepare_folder
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(prog="isobar")
-    parser.add_argument("job", help="job name, or 'list'")
+    parser.add_argument("job", help="job name, 'list' or 'prepare'")
     parser.add_argument("data_dir", nargs="?", help="folder with weather_raw, city_attributes, zones")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -27,6 +29,9 @@ def main() -> None:
         print("\n".join(sorted(JOBS)))
         return
     spark = SparkSession.builder.appName(f"isobar-{args.job}").getOrCreate()
+    if args.job == "prepare":
+        prepare_folder(spark, args.data_dir, args.out)
+        return
     df = JOBS[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

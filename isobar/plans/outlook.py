@@ -13,7 +13,7 @@ from isobar.operators.curves import most_alike
 from isobar.operators.forecast import forecasts, learn_changes
 from isobar.operators.patterns import falls, sequences, trends
 from isobar.operators.timeseries import hourly_observations
-from isobar.operators.validate import LABEL_MEASURE, MEASURE_BOUNDS, clean_readings
+from isobar.operators.validate import LABEL_MEASURE, MEASURE_BOUNDS
 from isobar.plans.sql import with_clean
 from isobar.plans.statistics import daily_city_stats
 from isobar.session import ensure_checkpoint_dir, job_dir
@@ -25,7 +25,7 @@ FIRST_FORECAST = date(2017, 1, 1)
 
 def pressure_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Falls of air pressure by at least 6 hPa within three hours, which announce storms."""
-    readings = clean_readings(WeatherTables(spark, data_dir).weather_raw, measures=["pressure"])
+    readings = WeatherTables(spark, data_dir).readings(measures=["pressure"])
     return falls(readings.groupBy("city", hour_start("ts").alias("hour")).agg(F.avg("value").alias("value")))
 
 
@@ -43,7 +43,7 @@ SELECT city, min(hour) AS start_hour, max(hour) AS end_hour, max(fall) AS fall,
 
 def weather_sequences(spark: SparkSession, data_dir: str, steps: Sequence[str] = ("clear", "thunderstorm", "clear"), hours: int = 24) -> DataFrame:
     """Where the sky was clear, a thunderstorm came, and the sky was clear again within a day."""
-    labels = clean_readings(WeatherTables(spark, data_dir).weather_raw, measures=[LABEL_MEASURE])
+    labels = WeatherTables(spark, data_dir).readings(measures=[LABEL_MEASURE])
     return sequences(hourly_observations(labels).select("city", "hour", "weather"), steps, hours)
 
 

@@ -41,14 +41,16 @@ def climate_report(spark: SparkSession, data_dir: str, clean_path: str | None =
     """Answer the three climate questions from one stored table of clean readings.
 
     ``clean_path`` names a table that ``preprocess_readings`` or ``clean_wide_exports``
-    made earlier; without it the deliveries are cleaned and stored first.  Each answer
+    made earlier; without it, and without a prepared folder, the deliveries are cleaned and stored first.  Each answer
     is written as its own output; the result stacks them.
     """
     root = job_dir(spark, "climate_report", data_dir)
-    if clean_path is None:
+    tables = WeatherTables(spark, data_dir)
+    if clean_path is None and not tables.prepared:
         clean_path = f"{root}/clean_readings"
-        write_clean_readings(WeatherTables(spark, data_dir).weather_raw, clean_path)
-    readings, zones = read_clean_readings(spark, clean_path), city_zones_of(spark, data_dir)
+        write_clean_readings(tables.weather_raw, clean_path)
+    readings = read_clean_readings(spark, clean_path) if clean_path else tables.readings()
+    zones = city_zones_of(spark, data_dir)
     top = seasons.top_cities(seasons.city_gaps(readings, zones))
     places = [F.col(f"position{year}").cast("double").alias(f"position{year}") for year in (2017, 2016)]
     answers = {
@@ -73,7 +75,7 @@ def climate_report(spark: SparkSession, data_dir: str, clean_path: str | None =
 
 def zone_stats_by_local_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly zone statistics with months counted in each city's local time."""
-    readings = clean_readings(WeatherTables(spark, data_dir).weather_raw, measures=list(NUMERIC_MEASURES))
+    readings = WeatherTables(spark, data_dir).readings(measures=list(NUMERIC_MEASURES))
     hourly = stats.partial_moments(readings.withColumn("hour", hour_start("ts")), ["measure", "city", "hour"])
     joined = hourly.join(city_zones_of(spark, data_dir).select("city", "zone", "utc_offset"), "city")
     local = local_time(F.col("hour"), F.col("utc_offset"))
@@ -94,7 +96,7 @@ FROM joined WHERE measure IN ('humidity', 'pressure', 'temperature') GROUP BY AL
 
 def reading_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage hours and longest outage per measure, city and year, with the city's position by them."""
-    readings = clean_readings(WeatherTables(spark, data_dir).weather_raw)
+    readings = WeatherTables(spark, data_dir).readings()
     first, last = F.col("gap_start") + F.expr("INTERVAL 1 HOUR"), F.col("gap_end") - F.expr("INTERVAL 1 HOUR")
     split = (
         quality.reading_gaps(readings)
@@ -214,8 +216,7 @@ def monthly_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month is published at the start of the second day of the next month.
     """
-    raw = WeatherTables(spark, data_dir).weather_raw
-    readings = clean_readings(raw, measures=list(NUMERIC_MEASURES), with_received=True)
+    readings = WeatherTables(spark, data_dir).readings(measures=list(NUMERIC_MEASURES), with_received=True)
     early = F.col("received_at") < F.date_add(F.last_day(F.to_date("ts")), 2).cast("timestamp_ntz")
     keys = ["year", "month"]
     per_city = readings.groupBy("measure", "city", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(

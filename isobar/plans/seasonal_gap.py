@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from isobar.operators import geo
 from isobar.operators import seasons as se
 from isobar.operators.stats import null_safe_join
-from isobar.operators.validate import clean_readings
 from isobar.plans.sql import with_clean_and_zones
 from isobar.sources.tables import WeatherTables
 
@@ -16,14 +15,14 @@ from isobar.sources.tables import WeatherTables
 def gaps_of(spark: SparkSession, data_dir: str, preset: se.GapPreset = se.INTENDED) -> DataFrame:
     t = WeatherTables(spark, data_dir)
     years = None if preset.max_year is None else list(range(preset.min_year, preset.max_year + 1))
-    temps = clean_readings(t.weather_raw, measures=["temperature"], years=years)
+    temps = t.readings(measures=["temperature"], years=years)
     return se.city_gaps(temps, geo.city_zones(t.city_attributes, t.zones), preset)
 
 
 def season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean midday temperature per zone, city, year and season."""
     t = WeatherTables(spark, data_dir)
-    temps = clean_readings(t.weather_raw, measures=["temperature"], years=[2016, 2017])
+    temps = t.readings(measures=["temperature"], years=[2016, 2017])
     return se.season_means(temps, geo.city_zones(t.city_attributes, t.zones), se.INTENDED).select(
         "zone", "city", "year", F.col("season").cast("int"), "mean", "n"
     )

@@ -11,7 +11,7 @@ from isobar.operators.groups import linked_groups
 from isobar.operators.matching import as_of
 from isobar.operators.neighbours import cities_within, nearest_cities
 from isobar.operators.shifts import level_shifts
-from isobar.operators.validate import LABEL_MEASURE, clean_readings
+from isobar.operators.validate import LABEL_MEASURE
 from isobar.plans.incremental import latest_per_key
 from isobar.plans.reports import (
     ESTIMATE_FROM_NEIGHBOURS_SQL,
@@ -31,10 +31,10 @@ def labels_as_of(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFram
 
     Shows how warm it is under each kind of weather, although the two are reported at different times.
     """
-    raw = WeatherTables(spark, data_dir).weather_raw
+    tables = WeatherTables(spark, data_dir)
 
     def current(measure: str, value: str) -> DataFrame:
-        return latest_per_key(clean_readings(raw, measures=[measure], with_received=True)).select("city", "ts", value)
+        return latest_per_key(tables.readings(measures=[measure], with_received=True)).select("city", "ts", value)
 
     matched = as_of(current("temperature", "value"), current(LABEL_MEASURE, "weather"), "city", "ts", "label", hours)
     return matched.select("city", "ts", "value", "label.weather", F.col("label.ts").alias("label_ts"))
@@ -123,7 +123,7 @@ def front_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which neighbour announces a city's weather, and how far ahead.
     """
     ensure_checkpoint_dir(spark)
-    readings = clean_readings(WeatherTables(spark, data_dir).weather_raw, measures=["temperature"])
+    readings = WeatherTables(spark, data_dir).readings(measures=["temperature"])
     hourly = readings.groupBy("city", hour_start("ts").alias("hour")).agg(F.avg("value").alias("value")).checkpoint()
     reporting = located_cities(spark, data_dir).join(hourly.select("city").distinct(), "city", "left_semi")
     return best_lags(day_changes(hourly).checkpoint(), nearest_cities(reporting))

@@ -18,7 +18,7 @@ from isobar.sources.tables import WeatherTables
 
 def _inputs(spark: SparkSession, data_dir: str, measures=NUMERIC_MEASURES):
     t = WeatherTables(spark, data_dir)
-    return clean_readings(t.weather_raw, measures=list(measures)), geo.city_zones(t.city_attributes, t.zones)
+    return t.readings(measures=list(measures)), geo.city_zones(t.city_attributes, t.zones)
 
 
 def monthly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ WHERE rank <= 5
 def monthly_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed city and month: mean humidity, pressure, temperature and clear share."""
     t = WeatherTables(spark, data_dir)
-    readings = clean_readings(t.weather_raw)
+    readings = t.readings()
     zones = geo.city_zones(t.city_attributes, t.zones)
     clear = (F.col("weather") == "sky is clear").cast("int")
     v = F.col("value")

@@ -31,11 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a directory to write to."""
     root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -50,6 +47,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/isobar/{job}/{tag}"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Readings are UTC wall-clock times; pin the session zone to match."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
