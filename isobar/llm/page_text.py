@@ -10,6 +10,7 @@ labelling of the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 from random import Random
@@ -31,19 +32,34 @@ UNSEEN = frozenset(
     "script style head title noscript template svg annotation annotation-xml mphantom iframe object select textarea button".split()
 )
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noframes noscript script style template".split())
+#: Tags whose end may be left out: a start tag ends the last open one of these, if no list or table opened since.
+ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
+    "thead": ("thead", "tbody", "tfoot"), "tbody": ("thead", "tbody", "tfoot"), "tfoot": ("thead", "tbody", "tfoot"),
+}
+WITHIN = frozenset("ul ol menu dl table".split())
 SPACE = re.compile(r"\s+")
 NAME_PART = re.compile(r"[a-z]+")
 
 
+Block = tuple[str, tuple[str, frozenset[str]], int]
+
+
 class Blocks(HTMLParser):
-    """Collects ``(text, ancestors, linked characters)`` of every leaf block with text."""
+    """Collects ``(text, surroundings, linked characters)`` of every leaf block with text.
+
+    The surroundings are the tag that holds the block, and all different tags and names around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, tuple[str, ...], int]] = []
+        self.found: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.tags, self.names = Counter(), Counter()
+        self.blocks: list[str] = [""]
+        self.known: frozenset[str] | None = frozenset()
         self.parts: list[str] = []
-        self.around: tuple[str, ...] = ()
+        self.around: tuple[str, frozenset[str]] | None = None
         self.unseen = self.links = self.linked = 0
 
     def flush(self) -> None:
@@ -66,6 +82,8 @@ class Blocks(HTMLParser):
                 self._close_until(("head",))
             if any(name == "p" for name, _ in self.open[-3:]):
                 self._close_until(("p",))
+            if tag in ENDS:
+                self._close_until(ENDS[tag], WITHIN)
         elif tag == "br":
             self.parts.append(" ")
         elif self.parts and (tag == "mtd" or self.open and self.open[-1][0] == "mfrac"):
@@ -74,23 +92,43 @@ class Blocks(HTMLParser):
             return
         named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
         self.open.append((tag, tuple(NAME_PART.findall(named))))
-        self.unseen += tag in UNSEEN
-        self.links += tag == "a"
+        self._count(self.open[-1], 1)
+
+    def _count(self, opened: tuple[str, tuple[str, ...]], step: int) -> None:
+        """Keep up what is open, one step up or down, without going through all of it."""
+        tag, names = opened
+        self.tags[tag] += step
+        self.unseen += step * (tag in UNSEEN)
+        self.links += step * (tag == "a")
+        if tag in INLINE:
+            return
+        if step > 0:
+            self.blocks.append(f"<{tag}>")
+        else:
+            self.blocks.pop()
+        for name in (f"<{tag}>", *names):
+            self.names[name] += step
+            if self.names[name] == (step > 0):
+                self.known = None
+                if step < 0:
+                    del self.names[name]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
         self._close_until((tag,))
 
-    def _close_until(self, tags: tuple[str, ...]) -> None:
-        """Close the innermost of ``tags`` and all within it; nothing if none is open."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                for tag, _ in self.open[at:]:
-                    self.unseen -= tag in UNSEEN
-                    self.links -= tag == "a"
-                del self.open[at:]
+    def _close_until(self, tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost of ``tags`` and all in it; nothing if none is open, or one of ``within`` comes first."""
+        if not any(self.tags[tag] for tag in tags):
+            return
+        at = len(self.open) - 1
+        while self.open[at][0] not in tags:
+            if self.open[at][0] in within:
                 return
+            at -= 1
+        while len(self.open) > at:
+            self._count(self.open.pop(), -1)
 
     def handle_data(self, data: str) -> None:
         if self.unseen and not data.isspace():
@@ -98,13 +136,15 @@ class Blocks(HTMLParser):
         if self.unseen:
             return
         if not self.parts or not self.around:
-            self.around = tuple(x for tag, names in self.open if tag not in INLINE for x in (f"<{tag}>", *names))
+            if self.known is None:
+                self.known = frozenset(self.names)
+            self.around = self.blocks[-1], self.known
         self.parts.append(data)
         if self.links:
             self.linked += len(data)
 
 
-def leaf_blocks(html: str) -> list[tuple[str, tuple[str, ...], int]]:
+def leaf_blocks(html: str) -> list[Block]:
     """Blocks of a page in order; broken and cut-off markup gives what there is."""
     parser = Blocks()
     parser.feed(html)
@@ -113,14 +153,14 @@ def leaf_blocks(html: str) -> list[tuple[str, tuple[str, ...], int]]:
     return parser.found
 
 
-def features(block: tuple[str, tuple[str, ...], int]) -> list[str]:
+def features(block: Block) -> list[str]:
     """What the model knows about a block."""
-    text, around, linked = block
+    text, (holder, around), linked = block
     words = text.count(" ") + 1
     return [
         "any",
         *{f"in {x}" for x in around},
-        f"at {next((x for x in reversed(around) if x[0] == '<'), '')}",
+        f"at {holder}",
         f"words {min(words, 64).bit_length()}",
         f"links {4 * linked // max(1, len(text))}",
         "sentence" if text[-1] in ".!?\"”»" else "no sentence",
