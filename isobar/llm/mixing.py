@@ -93,7 +93,7 @@ def mix_plan(
         sums.withColumn("through", F.sum("words").over(running))
         .withColumnRenamed("source", "s")
         .join(targets, F.col("s").eqNullSafe(F.col("source")))
-        .where("through > left and through - words <= left")
+        .where("left > 0 and through > left and through - words <= left")
         .groupBy("source")
         .agg(F.min(F.struct("slice", (F.col("through") - F.col("words")).alias("before"), "left")).alias("end"))
         .select(F.col("source").alias("s"), "end.*")
@@ -143,10 +143,13 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix has them: each row as often as it is taken.
 
     Empty and null texts have no words; they are taken with their source's
-    complete epochs and by their key.  Rows equal in id and text are taken or
-    left together.  An empty table gives an empty mix.
+    complete epochs and by their key, never more often than its other documents,
+    and not at all from a source without words.  Rows equal in id and text are
+    taken or left together.  An empty table gives an empty mix.  Columns of any
+    name pass through.
     """
-    sized = measured(docs)
+    packed = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("doc"))
+    sized = measured(packed).select("source", "_size", "_key", "doc")
     plan = mix_plan(stored(sized.select("source", "_size", "_key"), "mix-sizes"), **options)
     taken = times_taken(sized, plan).where("_times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("doc.*")
