@@ -96,13 +96,15 @@ def compared(docs: DataFrame, column: str, others: list[str]) -> DataFrame:
     Adds ``<name>_fingerprint`` for ``column`` and each of ``others``, the hashes in
     text order as eight hexadecimal digits each, ``<name>_positions``, the character
     at which each hash's run starts, and ``like_<other>``, 0 to 1.
-    Texts that follow each other in a column are fingerprinted once.
+    Texts that follow each other in a column are fingerprinted once.  Null texts count
+    as empty.  Columns that already have one of these names are replaced; all others
+    pass through.
     """
     texts = [column, *others]
-    kept = [f for f in docs.schema.fields if f.name not in texts]
     added = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in texts]
     added += [T.StructField(f"{c}_positions", T.ArrayType(T.IntegerType())) for c in texts]
     added += [T.StructField(f"like_{c}", T.DoubleType()) for c in others]
+    kept = [f for f in docs.schema.fields if f.name not in {*texts, *(a.name for a in added)}]
     kinds = [*[pa.string()] * len(texts), *[pa.list_(pa.int32())] * len(texts), *[pa.float64()] * len(others)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
