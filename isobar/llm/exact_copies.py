@@ -32,6 +32,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 COMPARED_AT_ONCE = 1000
+#: A text is common if it makes up more than this part of all rows, so at most 1000 texts are.
+COMMON = 1 / 1000
 
 
 def sha256_digest(text: F.Column) -> F.Column:
@@ -98,17 +100,28 @@ def follow(spark: SparkSession, landing: str, state: str, files_per_batch: int =
     return latest.select("digest", "last.keep", "last.locator", "last.group_size")
 
 
-def _unequal(landed: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame, common: float) -> DataFrame:
+    """``rows`` joined with their digest's group.
+
+    Groups of more than ``common`` rows are few, so they are broadcast and their
+    rows stay where they are; only the rows of small groups are shuffled by digest.
+    """
+    large = F.broadcast(groups.where(F.col("group_size") > common))
+    others = rows.join(large.select("digest"), "digest", "left_anti")
+    return rows.join(large, "digest").unionByName(others.join(groups.where(F.col("group_size") <= common), "digest"))
+
+
+def _unequal(landed: DataFrame, groups: DataFrame, common: float) -> DataFrame:
     """Digests that cover texts other than the one at the locator.
 
     The text at the locator is repeated for every thousand arrivals of a digest,
     so that the comparison of a very large group spreads over many tasks.
     """
     repeated = groups.where("group_size > 1").select(
-        "digest", "locator", (F.floor(F.col("group_size") / COMPARED_AT_ONCE) + 1).alias("parts")
+        "digest", "locator", "group_size", (F.floor(F.col("group_size") / COMPARED_AT_ONCE) + 1).alias("parts")
     )
-    texts = landed.select("row", "digest", whole_text("doc.text").alias("text")).join(repeated, "digest")
-    texts = stored(texts, "repeated-texts")
+    texts = landed.select("row", "digest", whole_text("doc.text").alias("text"))
+    texts = stored(_with_groups(texts, repeated, common), "repeated-texts")
     original = texts.where("row = locator").select(
         "digest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("text").alias("original")
     )
@@ -123,8 +136,10 @@ def copies(landed: DataFrame, groups: DataFrame) -> DataFrame:
     of repeated ids the last row).  A digest shared by unequal texts is split by
     the texts themselves.
     """
-    unequal = stored(_unequal(landed, groups), "unequal-digests")
-    result = landed.select("row", "doc_id", "digest").join(groups, "digest")
+    groups = stored(groups, "text-groups")
+    common = COMMON * (groups.agg(F.sum("group_size")).first()[0] or 0)
+    unequal = stored(_unequal(landed, groups, common), "unequal-digests")
+    result = _with_groups(landed.select("row", "doc_id", "digest"), groups, common)
     if not unequal.isEmpty():
         texts = landed.select("row", "doc_id", "digest", whole_text("doc.text").alias("text")).join(
             unequal, "digest", "left_semi"
@@ -134,7 +149,7 @@ def copies(landed: DataFrame, groups: DataFrame) -> DataFrame:
             F.min("row").alias("locator"),
             F.count("*").alias("group_size"),
         )
-        split = texts.join(by_text, "text").select(*result.columns)
+        split = texts.join(stored(by_text, "groups-by-text"), "text").select(*result.columns)
         result = result.join(unequal, "digest", "left_anti").unionByName(split)
     return result.select(
         "row",
