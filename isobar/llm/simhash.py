@@ -1,8 +1,9 @@
 """Near-duplicates by SimHash fingerprints, found with BK-trees.
 
-Two 64-bit fingerprints that differ in at most r bits agree in at least one of
-r + 1 blocks of bits.  So each distinct fingerprint goes to one shard per
-block, that of its value there, and has all its neighbours in these shards.
+Two 64-bit fingerprints that differ in at most r bits agree in at least m of
+r + m blocks of bits.  So each distinct fingerprint goes to one shard for every
+choice of m blocks, that of its value there, and has all its neighbours in these
+shards.  A larger corpus takes a larger m, which makes more and smaller shards.
 A BK-tree over the shard finds them: a node's children are keyed by their
 Hamming distance to it, and a search at distance d follows only the edges from
 d - r to d + r.  A shard returns its groups as stars, never all pairs; the
@@ -12,7 +13,7 @@ stars are then joined across shards.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ BITS = 64
 HASH_SEED = 42
 HASHED_AT_ONCE = 100_000
 PAIRS_AT_ONCE = 500_000
+SEARCHED_AT_ONCE = 200_000
+CROWDED = 128
 
 
 def fingerprint(text: str | None, words: int = 3) -> int:
@@ -124,21 +127,49 @@ def joined(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray
     return top
 
 
-def shard_stars(prints: DataFrame, radius: int, most: int = 20_000) -> DataFrame:
+def blocks_to_agree(count: int, radius: int) -> int:
+    """In how many blocks the members of a shard agree, so that ``count`` random fingerprints leave few in each."""
+    agree = 1
+    while count >> (BITS * agree // (radius + agree)) > CROWDED:
+        agree += 1
+    return agree
+
+
+def shard_masks(radius: int, agree: int) -> list[int]:
+    """The bits of every choice of ``agree`` among ``radius + agree`` blocks, as signed integers."""
+    edges = [BITS * i // (radius + agree) for i in range(radius + agree + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    masks = map(sum, combinations(blocks, agree))
+    return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
+
+
+def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``fingerprint, task`` of rows sorted by task, in portions that hold every task whole."""
+    values, tasks = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        values = np.concatenate([values, batch.column("fingerprint").to_numpy()])
+        tasks = np.concatenate([tasks, batch.column("task").to_numpy()])
+        if len(tasks) >= SEARCHED_AT_ONCE:
+            end = np.searchsorted(tasks, tasks[-1])
+            if end:
+                yield values[:end], tasks[:end]
+                values, tasks = values[end:], tasks[end:]
+    if len(tasks):
+        yield values, tasks
+
+
+def shard_stars(prints: DataFrame, radius: int, most: int = 20_000, agree: int = 1) -> DataFrame:
     """Links ``a, b`` that join all of ``prints`` (``fingerprint``) within ``radius`` bits.
 
-    A shard above ``most`` fingerprints is split into parts, and every two parts
-    meet in one task, so no pair is missed and no task holds the whole shard.
+    The members of a shard agree in ``agree`` blocks.  A shard above ``most``
+    fingerprints is split into parts, and every two parts meet in one task, so no
+    pair is missed and no task holds the whole shard.
     """
-    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    blocks = [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << (high - low)) - 1 if high - low < 63 else -1).alias("value"),
-        )
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
+    shards = [
+        F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value"))
+        for i, mask in enumerate(shard_masks(radius, agree))
     ]
-    dealt = prints.select("fingerprint", F.explode(F.array(*blocks)).alias("shard"))
+    dealt = prints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     large = dealt.groupBy("shard").count().where(F.col("count") > most)
     large = large.select("shard", F.ceil(F.col("count") / most).cast("int").alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
@@ -150,31 +181,31 @@ def shard_stars(prints: DataFrame, radius: int, most: int = 20_000) -> DataFrame
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        values = table["fingerprint"].to_numpy()
-        _, group = np.unique(table["task"].to_numpy(), return_inverse=True)
-        top = joined(len(values), Trees(values, group).links(radius))
-        other = np.flatnonzero(top != np.arange(len(values)))
-        yield pa.RecordBatch.from_arrays([pa.array(values[other]), pa.array(values[top[other]])], ["a", "b"])
+        for values, tasks in whole_tasks(batches):
+            top = joined(len(values), Trees(values, tasks).links(radius))
+            other = np.flatnonzero(top != np.arange(len(values)))
+            yield pa.RecordBatch.from_arrays([pa.array(values[other]), pa.array(values[top[other]])], ["a", "b"])
 
-    return met.repartition("task").mapInArrow(run, "a long, b long")
+    return met.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
 def connected(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); the component is one of its nodes.
 
-    Each round moves every node to its lowest neighbour and drops links that
-    have become loops.  Links shrink by a constant share a round, so the number of
-    rounds grows with the logarithm of the longest chain.
+    Each round puts the nodes in a new random order, moves every node to its lowest
+    neighbour and drops links that have become loops.  In a random order about half
+    the nodes of a chain remain, so the number of rounds grows with the logarithm of
+    the longest chain.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
     both = stored(both, "links")
     names = stored(both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")), "components")
+    turn = 0
     while not both.isEmpty():
-        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "lowest-neighbours")
+        turn += 1
+        own, other = (F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("place"), F.col(c).alias("node")) for c in ("a", "b"))
+        lowest = both.groupBy("a").agg(F.min(other).alias("other")).select("a", F.least(own, "other")["node"].alias("to"))
+        lowest = stored(lowest, "lowest-neighbours")
         names = stored(
             names.join(lowest, names["component"] == lowest["a"], "left").select(
                 "node", F.coalesce("to", "component").alias("component")
@@ -196,7 +227,8 @@ def near_groups(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     groups share if ids repeat or are null.
     """
     distinct = stored(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    found = connected(shard_stars(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    stars = shard_stars(distinct.select("fingerprint"), radius, agree=blocks_to_agree(distinct.count(), radius))
+    found = connected(stars).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(found, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )

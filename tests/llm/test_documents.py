@@ -12,6 +12,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from isobar.llm import byte_pairs, exact_copies, mixing, queries, sharding, simhash, winnowing
+from isobar.llm.columns import stored
 
 SCHEMA = "doc_id long, text string, source string, kept string, row string, score string, slot string, ids string"
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -65,6 +67,19 @@ def test_without_copies_keeps_all_columns(odd, nothing):
     assert exact_copies.without_copies(nothing).count() == 0
 
 
+def test_copies_of_a_common_text_are_spread_over_tasks(spark):
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("id AS doc_id", "if(id % 4 = 0, string(id), 'common') AS text")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        _, found = exact_copies.find_copies(rows)
+        tasks = found.where("group_size = 30000").groupBy(F.spark_partition_id().alias("task")).count()
+        held = [r["count"] for r in tasks.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(held) == 30_000 and max(held) <= 10_000
+    assert found.where("kept").count() == 10_001
+
+
 def test_later_arrivals_meet_earlier_texts(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     exact_copies.land(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"), landing)
@@ -145,6 +160,17 @@ def test_mix_of_odd_rows_repeats_whole_rows(odd):
     assert all((r["doc_id"], r["text"], r["source"]) in known for r in mixed.collect())
 
 
+def test_mix_limits_empty_documents_too_and_keeps_columns_of_its_own_names(spark):
+    rows = [(i, None if i % 2 else "one two three", "small", i, "t", "s") for i in range(200)]
+    rows += [(i, "word " * 50, "large", i, "t", "s") for i in range(200, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _size int, _times string, _source string")
+    mixed = mixing.mixed(docs, weights=(1, 3))
+    assert mixed.columns == docs.columns
+    times = collections.Counter(tuple(r) for r in mixed.collect())
+    assert set(times) <= set(rows)
+    assert {times[r] for r in rows if r[2] == "small"} == {2}
+
+
 def test_shards_share_slots_evenly_and_keep_most_when_one_goes(odd, nothing):
     names = [f"n{i}" for i in range(10)]
     table = sharding.lookup_table(names, 10_007)
@@ -198,8 +224,8 @@ def test_every_group_of_near_copies_keeps_a_row_whatever_its_ids(spark):
     assert sorted((r["text"], r["doc_id"] or 0) for r in left) == sorted(zip(texts, [0, 0, 7, 7], strict=True))
 
 
-@pytest.mark.parametrize("most", [20_000, 40])
-def test_trees_find_every_link_also_in_split_shards(spark, most):
+@pytest.mark.parametrize(("most", "agree"), [(20_000, 1), (40, 1), (20_000, 2), (20, 3)])
+def test_trees_find_every_link_also_in_split_shards(spark, most, agree):
     draw = random.Random(4)
     centres = [draw.getrandbits(63) for _ in range(6)]
     bits = [*range(56), *[63] * 30]  # the sign bit differs often
@@ -217,7 +243,7 @@ def test_trees_find_every_link_also_in_split_shards(spark, most):
             if bin((a ^ prints[j]) % 2**64).count("1") <= 3:
                 top[find(i)] = find(j)
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    component = {r["node"]: r["component"] for r in simhash.connected(simhash.shard_stars(table, 3, most)).collect()}
+    component = {r["node"]: r["component"] for r in simhash.connected(simhash.shard_stars(table, 3, most, agree)).collect()}
     groups, expected = collections.defaultdict(set), collections.defaultdict(set)
     for i, p in enumerate(prints):
         groups[component.get(p, p)].add(p)
@@ -225,6 +251,35 @@ def test_trees_find_every_link_also_in_split_shards(spark, most):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_shards_stay_small_as_the_corpus_grows():
+    for count in (0, 10**6, 10**8, 10**10):
+        agree = simhash.blocks_to_agree(count, 3)
+        masks = {m % 2**64 for m in simhash.shard_masks(3, agree)}
+        assert all(count / 2 ** bin(m).count("1") <= simhash.CROWDED for m in masks)
+        differing = sum(1 << b for b in random.Random(count).sample(range(64), 3))
+        assert any(m & differing == 0 for m in masks)
+
+
+def test_portions_hold_whole_tasks(monkeypatch):
+    monkeypatch.setattr(simhash, "SEARCHED_AT_ONCE", 10)
+    tasks = sorted(random.Random(7).choices(range(12), k=100))
+    batches = pa.table({"fingerprint": range(100), "task": tasks}).to_batches(max_chunksize=7)
+    portions = list(simhash.whole_tasks(iter(batches)))
+    assert np.concatenate([v for v, _ in portions]).tolist() == list(range(100))
+    assert len(portions) > 3 and sum(len(set(t.tolist())) for _, t in portions) == len(set(tasks))
+    assert list(simhash.whole_tasks(iter([]))) == []
+
+
+def test_long_chains_are_joined_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(simhash, "stored", lambda df, purpose: rounds.append(purpose) or stored(df, purpose))
+    links = spark.createDataFrame([(i, i + 1) for i in range(64)] + [(100, 101)], "a long, b long")
+    names = {r["node"]: r["component"] for r in simhash.connected(links).collect()}
+    assert len(names) == 67 and len({names[i] for i in range(65)}) == 1
+    assert names[100] == names[101] != names[0]
+    assert rounds.count("lowest-neighbours") <= 12
+
+
 def test_winnowing_chooses_the_rightmost_smallest_hash():
     draw = random.Random(5)
     for _ in range(200):
@@ -251,6 +306,13 @@ def test_shared_passages_share_fingerprints(spark, odd, nothing):
     assert likes[:2] == [1.0, 1.0] and likes[2] == 0.0
 
 
+def test_compared_replaces_columns_of_its_own_names(spark):
+    row = spark.createDataFrame([("a" * 40, None, "old", 5)], "text string, other string, like_other string, kept int")
+    found = winnowing.compared(row, "text", ["other"])
+    assert len(set(found.columns)) == len(found.columns)
+    assert found.select("kept", "like_other").first() == (5, 0.0)
+
+
 def test_compared_texts_tell_where_a_shared_passage_lies(spark):
     passage = "this passage of fifty characters is in both texts.."
     pair = spark.createDataFrame([(LONG[:500] + passage, "other " + passage + " end")], "text string, other string")
