@@ -20,6 +20,7 @@ from isobar.plans.statistics import monthly_zone_stats_from_files
 from isobar.sinks.files import write_json_lines, write_text_lines
 from isobar.sinks.keyed_table import KeyedTable
 from isobar.sources.tables import CITY_ATTRIBUTES_SCHEMA, WEATHER_RAW_SCHEMA, ZONES_SCHEMA
+from isobar.streaming import jobs
 
 SQUARE = [(0.0, 0.0), (40.0, 0.0), (40.0, 40.0), (0.0, 40.0)]
 CITIES = [("City", "Latitude", "Longitude"), ("Twice", "20", "20"), ("Twice", "20.0", "20"), ("Once", "30", "30"), ("Sea", "-50", "30"), ("Lost", "n/a", "3")]
@@ -97,6 +98,37 @@ def test_refreshed_statistics_follow_the_city_list(spark, folder, tmp_path):
     assert_stats(refreshed(only), expected)
 
 
+def test_each_delivered_file_is_read_once(spark, tmp_path):
+    """Late files change only the months they touch; a changed city list changes them all without reading any file."""
+    zones = spark.createDataFrame([(0, "z", 2, SQUARE)], ZONES_SCHEMA)
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+
+    def deliver(cells):
+        rows = [(name, time, text, city, dt.datetime(2016, 5, 1)) for name, time, text, city, _ in cells]
+        spark.createDataFrame(rows, WEATHER_RAW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def refreshed(cities=CITIES):
+        run = jobs.start_city_months_stream(spark, landing, out, checkpoint)
+        run.awaitTermination()
+        found = jobs.refreshed_monthly_stats(spark, out, geo.city_zones(spark.createDataFrame(cities, CITY_ATTRIBUTES_SCHEMA), zones))
+        months = KeyedTable(spark, f"{out}/stats", MONTHLY_STATS_SCHEMA).stored().select("month", "_batch").distinct().collect()
+        return found.collect(), dict(map(tuple, months)), sum(p["numInputRows"] for p in run.recentProgress)
+
+    deliver(MARCH[1:])
+    _, first, read = refreshed()
+    assert read == len(MARCH) - 1 and first == {3: 0, 4: 0}
+    deliver(MARCH[:1])
+    found, second, read = refreshed()
+    assert_stats(found, MARCH_STATS)
+    assert read == 1 and second == {3: 1, 4: 0}
+    found, third, read = refreshed()
+    assert_stats(found, MARCH_STATS)
+    assert read == 0 and third == second
+    found, _, read = refreshed([("Once", "30", "30"), ("Unlisted", "20", "20")])
+    assert_stats(found, {("temperature", "z", 2016, 3): (295, 5, 290, 300), ("temperature", "z", 2016, 4): (260, 0, 260, 260)})
+    assert read == 0
+
+
 def test_only_readings_around_noon_count(spark):
     """Local hours 11 to 16 at an offset of two hours; 12 and 15 are the ends of the window."""
     rows = [("temperature", dt.datetime(2016, 2, 1, local - 2, 59), "X", value) for local, value in ((11, 200.0), (12, 280.0), (15, 290.0), (16, 340.0))]
