@@ -105,10 +105,12 @@ def _with_groups(rows: DataFrame, groups: DataFrame, common: float) -> DataFrame
 
     Groups of more than ``common`` rows are few, so they are broadcast and their
     rows stay where they are; only the rows of small groups are shuffled by digest.
+    Small groups are as many as the corpus has texts, so they are merged, never broadcast.
     """
     large = F.broadcast(groups.where(F.col("group_size") > common))
     others = rows.join(large.select("digest"), "digest", "left_anti")
-    return rows.join(large, "digest").unionByName(others.join(groups.where(F.col("group_size") <= common), "digest"))
+    small = groups.where(F.col("group_size") <= common).hint("merge")
+    return rows.join(large, "digest").unionByName(others.join(small, "digest"))
 
 
 def _unequal(landed: DataFrame, groups: DataFrame, common: float) -> DataFrame:
