@@ -222,3 +222,11 @@ def test_top_cities_with_prior_rank(spark):
     )
     got = sorted((r["city"], r["position2017"], r["position2016"]) for r in se.top_cities(gaps).collect())
     assert got == [("A", 1, 3), ("B", 2, 2), ("C", 3, None)]
+
+
+def test_sheets_of_many_cities_are_taken_apart_in_one_step(spark):
+    """A step of its own for every city would have to be compiled again in each task."""
+    wide = spark.range(3).select(F.col("id").cast("string").alias("datetime"), *(F.lit(str(i)).alias(f"c{i}") for i in range(1200)))
+    long = unpivot_cities(wide)
+    assert "Expand" not in long._jdf.queryExecution().optimizedPlan().toString()
+    assert long.where("city = concat('c', raw)").distinct().count() == 3 * 1200
