@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from isobar.catalog import JOBS
 from isobar.operators import models as md
 from isobar.operators.neighbours import nearest_cities
 from isobar.operators.ranking import positions_within
+from isobar.operators.timeseries import rolling_day_mean
 from isobar.operators.validate import NUMERIC_MEASURES, clean_readings
 from isobar.operators import geo
 from isobar.sources.tables import WeatherTables
@@ -136,3 +138,17 @@ def test_nearest_cities_match_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert nearest_cities(spark.createDataFrame(places[:2], "city string, lat double, lon double")).count() == 2
     assert nearest_cities(spark.createDataFrame([], "city string, lat double, lon double")).count() == 0
+
+
+def test_trailing_mean_of_a_station_that_reports_every_second(spark):
+    """200,000 readings within days; adding up each window anew would take minutes."""
+    times = spark.range(200_000).select(
+        F.lit("temperature").alias("measure"), F.lit("a").alias("city"),
+        F.expr("timestamp_ntz'2016-02-28 12:00:00' + make_dt_interval(0, 0, 0, id)").alias("ts"), (250 + F.col("id") % 2).cast("double").alias("value"),
+    )
+    began = time.monotonic()
+    counts = rolling_day_mean(times).agg(F.count("*"), F.max("n_24h"), F.sum("n_24h"), F.min("mean_24h"), F.max("mean_24h")).first()
+    day = 86_400
+    assert tuple(counts)[:3] == (200_000, day, day * (day + 1) // 2 + (200_000 - day) * day)
+    assert (counts[3], counts[4]) == (250, 250.5)
+    assert time.monotonic() - began < 60
