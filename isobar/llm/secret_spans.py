@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,9 @@ KINDS = ("assign", "access", "hex", "learned")
 AROUND = 16
 WIDTH = 64
 FILTERS, REACH, SIZE = 16, 5, 12
+LEARNT = ("embedding", "filters", "shift", "output", "constant")
+#: The network learns in rounds, from shares of about so many examples at once.
+ROUNDS, SHARE, STEP = 12, 32_768, 128
 
 SPAN = T.StructType(
     [
@@ -118,7 +122,8 @@ class Network:
     filters: np.ndarray
     shift: np.ndarray
     output: np.ndarray
-    constant: float
+    constant: np.ndarray
+    speeds: list[np.ndarray]
     slope: float = 1.0
     offset: float = 0.0
     threshold: float = 1.1
@@ -132,13 +137,26 @@ class Network:
         top = np.maximum(np.take_along_axis(maps, best[:, None], 1)[:, 0], 0)
         return best, top, top @ self.output + self.constant
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        """Calibrated probability that each window holds a secret."""
-        parts = [self._forward(x[i : i + 2048])[2] for i in range(0, len(x), 2048)]
-        z = np.concatenate([np.empty(0), *parts])
+    def outputs(self, x: np.ndarray) -> np.ndarray:
+        """How much each window looks like a secret, before calibration."""
+        return np.concatenate([np.empty(0), *(self._forward(x[i : i + 2048])[2] for i in range(0, len(x), 2048))])
+
+    def calibrated(self, z: np.ndarray | float) -> np.ndarray | float:
+        """The probability of a secret for an output."""
         return 1 / (1 + np.exp(-np.clip(self.slope * z + self.offset, -40, 40)))
 
-    def learn(self, x: np.ndarray, y: np.ndarray, rate: float, state: list[np.ndarray]) -> None:
+    def numbers(self) -> np.ndarray:
+        """All that learning changes, in one row."""
+        return np.concatenate([np.ravel(part) for part in (*(getattr(self, name) for name in LEARNT), *self.speeds)])
+
+    def with_numbers(self, numbers: np.ndarray) -> Network:
+        """A copy with other ``numbers``."""
+        parts = [*(getattr(self, name) for name in LEARNT), *self.speeds]
+        cut = np.split(numbers, np.cumsum([part.size for part in parts])[:-1])
+        made = [values.reshape(part.shape) for values, part in zip(cut, parts, strict=True)]
+        return Network(*made[: len(LEARNT)], made[len(LEARNT) :])
+
+    def learn(self, x: np.ndarray, y: np.ndarray, rate: float) -> None:
         """One step of gradient descent with per-weight scaling."""
         best, top, z = self._forward(x)
         error = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) / len(y)
@@ -146,55 +164,98 @@ class Network:
         chars = np.stack([np.take_along_axis(x, best + k, 1) for k in range(REACH)])
         seen = self.embedding[chars]
         d_filters = np.einsum("knfe,nf->kef", seen, back)
-        d_embedding = np.zeros_like(self.embedding)
-        np.add.at(d_embedding, chars, np.einsum("kef,nf->knfe", self.filters, back))
+        parts = np.einsum("kef,nf->eknf", self.filters, back).reshape(SIZE, -1)
+        d_embedding = np.stack([np.bincount(chars.ravel(), part, len(self.embedding)) for part in parts], axis=1)
         steps = [d_embedding, d_filters, back.sum(0), top.T @ error, np.array(error.sum())]
-        for i, (name, step) in enumerate(
-            zip(("embedding", "filters", "shift", "output", "constant"), steps, strict=True)
-        ):
-            state[i] = 0.95 * state[i] + 0.05 * step**2
-            setattr(self, name, getattr(self, name) - rate * step / (np.sqrt(state[i]) + 1e-6))
+        for i, (name, step) in enumerate(zip(LEARNT, steps, strict=True)):
+            self.speeds[i] = 0.95 * self.speeds[i] + 0.05 * step**2
+            setattr(self, name, getattr(self, name) - rate * step / (np.sqrt(self.speeds[i]) + 1e-6))
         self.embedding[0] = 0  # what lies beyond the ends of a text says nothing
 
 
-def train(windows: list[str], secret: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 3) -> Network:
-    """Fit on four fifths; calibrate on the rest and set the threshold there.
-
-    The threshold is the highest that still finds ``recall`` of the held-back
-    secrets.  Without both kinds of example nothing is ever added.
-    """
+def untrained(seed: int = 3) -> Network:
     random = np.random.default_rng(seed)
-    network = Network(
+    parts = [
         random.normal(0, 0.3, (128, SIZE)),
         random.normal(0, 0.2, (REACH, SIZE, FILTERS)),
         np.zeros(FILTERS),
         random.normal(0, 0.2, FILTERS),
-        0.0,
-    )
-    order = random.permutation(len(windows))
-    x, y = codes(windows)[order] if windows else np.empty((0, WIDTH), np.int64), secret[order].astype(float)
-    cut = len(x) * 4 // 5
-    if len(set(y[:cut])) < 2 or not y[cut:].any():
+        np.zeros(()),
+    ]
+    return Network(*parts, [np.zeros(part.shape) for part in parts])
+
+
+def dealt(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct ``window, secret`` in rows of about ``SHARE``, a fifth of them held back; and the number of shares."""
+    shares = 1 + examples.agg(F.approx_count_distinct("window")).first()[0] // SHARE
+    order = F.xxhash64("window")
+    rows = examples.distinct().groupBy((F.pmod(F.hash("window"), F.lit(5)) == 0).alias("held"), F.pmod(order, F.lit(shares)).alias("share"))
+    # Sorted by a hash, so that every run takes them in the same random order.
+    every = F.sort_array(F.collect_list(F.struct(order.alias("order"), "window", "secret")))
+    return stored(rows.agg(every.alias("examples")), "secret-examples"), shares
+
+
+def train(examples: DataFrame, recall: float = 0.98) -> Network:
+    """Learn from four fifths of all ``window, secret``; calibrate on the rest and set the threshold there.
+
+    In every round each task improves its own copy of the network on a share of the examples, and the copies
+    are averaged.  Few shares are used in several rounds, many in one each.  The threshold is the
+    highest that still finds ``recall`` of the held-back secrets.  Without both kinds of
+    example nothing is ever added.
+    """
+    # Imported here, as the tasks that scan texts don't need it.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    rows, shares = dealt(examples)
+    network = untrained()
+    kinds = rows.select("held", F.explode("examples.secret").alias("secret")).distinct().count()
+    if kinds < 4:
         return network
-    state = [np.zeros(1)] * 5
-    for epoch in range(epochs):
-        for part in np.array_split(random.permutation(cut), max(1, cut // 128)):
-            network.learn(x[part], y[part], 0.01 / (1 + epoch / 4), state)
-    z = np.concatenate([network._forward(x[i : i + 2048])[2] for i in range(cut, len(x), 2048)])
-    for _ in range(500):
-        error = 1 / (1 + np.exp(-np.clip(network.slope * z + network.offset, -40, 40))) - y[cut:]
-        network.slope -= 0.1 * float((error * z).mean()) / (1 + float((z**2).mean()))
-        network.offset -= 0.1 * float(error.mean())
-    found = np.sort(network.probability(x[cut:])[y[cut:] == 1])
-    network.threshold = float(found[int((1 - recall) * len(found))])
+    numbers = T.ArrayType(T.DoubleType())
+    turns = min(ROUNDS, shares)
+    for turn in range(ROUNDS):
+
+        def learn(network: Network = network, turn: int = turn):
+            def run(shares: list) -> list:
+                copies = []
+                for share in shares:
+                    copy = deepcopy(network)
+                    order = np.random.default_rng(turn).permutation(len(share))
+                    x, y = codes([e["window"] for e in share])[order], np.array([e["secret"] for e in share], float)[order]
+                    for part in np.array_split(np.arange(len(x)), max(1, len(x) // STEP)):
+                        copy.learn(x[part], y[part], 0.01 / (1 + turn / 4))
+                    copies.append(copy.numbers())
+                return copies
+
+            return run
+
+        mine = rows.where(~F.col("held") & (F.pmod("share", F.lit(turns)) == turn % turns)).select("examples")
+        learnt = with_values(mine, "examples", "numbers", numbers, learn).select(F.posexplode("numbers").alias("place", "number"))
+        # Decimals add up to the same in any order.
+        mean = F.avg(F.col("number").cast("decimal(24,14)")).cast("double")
+        found = learnt.groupBy("place").agg(mean.alias("number")).collect()
+        if found:
+            network = network.with_numbers(np.array([r["number"] for r in sorted(found, key=lambda r: r["place"])]))
+
+    def judge():
+        return lambda shares: [network.outputs(codes([e["window"] for e in share])) for share in shares]
+
+    held = with_values(rows.where("held").select("examples"), "examples", "outputs", numbers, judge)
+    pairs = held.select(F.explode(F.arrays_zip("examples.secret", "outputs")).alias("e")).select(F.col("e.outputs").alias("output"), F.col("e.secret").cast("double").alias("label"))
+    pairs = stored(pairs, "secret-outputs")
+    line = LogisticRegression(regParam=1e-4, maxIter=50).fit(pairs.select("label", array_to_vector(F.array("output")).alias("features")))
+    if line.coefficients[0] > 0:
+        least = pairs.where("label = 1").agg(F.percentile_approx("output", 1 - recall, 100_000)).first()[0]
+        network.slope, network.offset = float(line.coefficients[0]), float(line.intercept)
+        network.threshold = float(network.calibrated(least))
     return network
 
 
-def find_secrets(docs: DataFrame, sample: int = 20_000) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, an array of (kind, start, end) in text order; positions count characters.
 
-    Every text is scanned once, whole (null: empty).  The network is trained on at
-    most ``sample`` candidates of each kind, chosen by a hash of their window.
+    Every text is scanned once, whole (null: empty), and the network learns from the examples of all texts.
     """
     every = T.ArrayType(SPAN)
 
@@ -209,19 +270,13 @@ def find_secrets(docs: DataFrame, sample: int = 20_000) -> DataFrame:
     each = found.select(F.explode("found").alias("c")).where("c.example").select(
         (F.col("c.kind") != "learned").alias("secret"), F.explode("c.windows").alias("window")
     )
-    order = F.xxhash64("window")
-    chosen = [
-        each.where("secret" if secret else "not secret").distinct().orderBy(order, "window").limit(sample).collect()
-        for secret in (True, False)
-    ]
-    rows = [*chosen[0], *chosen[1]]
-    network = train([r["window"] for r in rows], np.array([r["secret"] for r in rows], dtype=bool))
+    network = train(each)
 
     def judge():
         def run(rows: list) -> list:
             other = [c for row in rows for c in row if c["kind"] == "learned"]
             parts = [len(c["windows"]) for c in other]
-            every = network.probability(codes([w for c in other for w in c["windows"]]))
+            every = network.calibrated(network.outputs(codes([w for c in other for w in c["windows"]])))
             # A candidate counts as much as its most suspicious part.
             likely = iter(np.maximum.reduceat(every, np.cumsum([0, *parts[:-1]])) if other else ())
             return [
