@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MOST_STATES = 250_000
 MOST_PIECES = 400_000
 DECODED_AT_ONCE = 65_536
+IDLE_SECONDS = 3.0
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -187,6 +191,33 @@ def _tokens(content: bytes) -> list[bytes]:
     return table
 
 
+_forgetting: threading.Timer | None = None
+
+
+def forget() -> None:
+    """Free what this process has learned from texts."""
+    _memo.cache_clear()
+    _tokens.cache_clear()
+    gc.collect()
+
+
+@contextmanager
+def learned() -> Iterator[None]:
+    """Within, a Python worker keeps what it learns, also for its next task if that starts soon.
+
+    Workers outlive the step that encodes, and later steps need the memory.
+    """
+    global _forgetting
+    if _forgetting:
+        _forgetting.cancel()
+    try:
+        yield
+    finally:
+        _forgetting = threading.Timer(IDLE_SECONDS, forget)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def encode_text(text: str, memo: PieceMemo) -> np.ndarray:
     """Ids of a whole text: each match of the split pattern separately."""
     return np.frombuffer(b"".join(map(memo.__getitem__, _SPLIT.findall(text))), dtype=np.int32)
@@ -226,17 +257,18 @@ def encoded(docs: DataFrame, rank_file: str, column: str = "text", back: bool =
     schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, tokens = _memo(content.value), _tokens(content.value)
-        for batch in batches:
-            found = [encode_text(text.as_py() or "", memo) for text in batch.column(column)]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            columns = {f.name: batch.column(f.name) for f in kept}
-            if back:
-                columns[column] = pa.array([decode_ids(ids.tolist(), tokens) for ids in found], pa.string())
-            values = np.concatenate([np.empty(0, np.int32), *found])
-            del found
-            columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_pydict(columns)
+        with learned():
+            memo, tokens = _memo(content.value), _tokens(content.value)
+            for batch in batches:
+                found = [encode_text(text.as_py() or "", memo) for text in batch.column(column)]
+                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                columns = {f.name: batch.column(f.name) for f in kept}
+                if back:
+                    columns[column] = pa.array([decode_ids(ids.tolist(), tokens) for ids in found], pa.string())
+                values = np.concatenate([np.empty(0, np.int32), *found])
+                del found
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.mapInArrow(run, schema)
 

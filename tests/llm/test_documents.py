@@ -101,6 +101,17 @@ def test_token_ids_equal_those_of_the_library(spark, odd, nothing):
     assert byte_pairs.encoded(nothing, rank_file()).count() == 0
 
 
+def test_a_worker_forgets_what_it_learned_once_it_is_idle(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "IDLE_SECONDS", 0.2)
+    byte_pairs.forget()
+    for _ in range(2):
+        with byte_pairs.learned():
+            byte_pairs._tokens(b"YQ== 0")
+    assert byte_pairs._tokens.cache_info().hits == 1  # the second task found what the first had learned
+    byte_pairs._forgetting.join()
+    assert byte_pairs._tokens.cache_info().currsize == 0
+
+
 def test_last_stage_tells_whether_ids_give_back_the_text(spark, odd):
     rows = corpus_pipeline.tokenise(spark, odd, "").collect()
     digests = [hashlib.sha256((text or "").encode()).hexdigest() for _, text, *_ in odd_rows()]
