@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from isobar.catalog import JOBS
+from isobar.plans.incremental import current_in_parts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -37,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_zone_cells_are_broadcast(spark, data_root):
     df = JOBS["load_city_zones"](spark, f"{data_root}/sf0.001")
     assert "BroadcastHashJoin" in plan_text(df) or "BroadcastExchange" in plan_text(df)
+
+
+def test_current_readings_move_once(spark):
+    columns = "measure string, city string, ts timestamp_ntz, value double, weather string, received_at timestamp_ntz, n_versions long, part string"
+    plan = plan_text(current_in_parts(spark.createDataFrame([], columns).unionByName(spark.range(3).selectExpr(
+        "'humidity' measure", "'a' city", "timestamp_ntz'2016-01-01' ts", "double(id) value", "string(null) weather",
+        "timestamp_ntz'2016-01-02' received_at", "1L n_versions", "'humidity_2016-01' part"))))
+    assert plan.count("Exchange ") == 1
