@@ -40,6 +40,19 @@ def test_zone_cells_are_broadcast(spark, data_root):
     assert "BroadcastHashJoin" in plan_text(df) or "BroadcastExchange" in plan_text(df)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_outliers_do_not_sort_the_readings(spark, data_root, no_broadcast):
+    plan = plan_text(JOBS["stat_outliers"](spark, f"{data_root}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_current_readings_move_once(spark):
     columns = "measure string, city string, ts timestamp_ntz, value double, weather string, received_at timestamp_ntz, n_versions long, part string"
     plan = plan_text(current_in_parts(spark.createDataFrame([], columns).unionByName(spark.range(3).selectExpr(
