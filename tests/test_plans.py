@@ -53,6 +53,11 @@ def test_outliers_do_not_sort_the_readings(spark, data_root, no_broadcast):
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
 
 
+def test_whole_rows_are_grouped_only_where_a_hash_repeats(spark, data_root, no_broadcast):
+    plan = plan_text(JOBS["duplicate_cells"](spark, f"{data_root}/sf0.001"))
+    assert "LeftSemi" in plan and "Sort " not in plan
+
+
 def test_current_readings_move_once(spark):
     columns = "measure string, city string, ts timestamp_ntz, value double, weather string, received_at timestamp_ntz, n_versions long, part string"
     plan = plan_text(current_in_parts(spark.createDataFrame([], columns).unionByName(spark.range(3).selectExpr(
