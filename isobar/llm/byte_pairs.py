@@ -6,7 +6,9 @@ a text is read, only positions from which a vocabulary token could still reach
 past the end matter; tokens up to the point where the paths of all of these
 meet can no longer change and are emitted.  What remains - the last emitted
 token and the bytes since - is the transducer's state.  States and transitions
-are made when a text first needs them.
+are made when a text first needs them, up to a limit.  From there on, a piece
+that leaves them is finished without new ones: what is emitted can't change, so
+the bytes since are encoded by themselves.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ import base64
 import codecs
 import gc
 import threading
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,8 +35,11 @@ from isobar.llm.columns import with_values
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_STATES = 250_000
-MOST_PIECES = 400_000
+MOST_STATES = 20_000
+MOST_MEETINGS = 50_000
+MOST_PIECES = 300_000
+MERGED_BYTES = 200
+ENCODED_AT_ONCE = 4 << 20
 DECODED_AT_ONCE = 65_536
 IDLE_SECONDS = 3.0
 
@@ -42,16 +50,13 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes one piece of text at a time; memory is bounded by dropping all states at a limit."""
+    """Encodes one piece of text at a time; memory is bounded, as only the first states are kept."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.sides: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
-        self._clear()
-
-    def _clear(self) -> None:
         # A state: the last emitted token, the bytes since, per position after each
         # of these bytes the last token of the encoding up to there, and the
         # positions from which a longer token may still start.
@@ -88,6 +93,8 @@ class Transducer:
         """Whether ``left + right`` is encoded as these two tokens: no merge joins them earlier."""
         known = self.meetings.get((left, right))
         if known is None:
+            if len(self.meetings) >= MOST_MEETINGS:
+                self.meetings.clear()
             known = self.meetings[left, right] = all(
                 not (a + b in self.ranks and self.ranks[a + b] < a_until and self.ranks[a + b] <= b_until)
                 for a, a_until in self._side(left, right=True)
@@ -144,13 +151,14 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split text."""
-        if len(self.states) > MOST_STATES:
-            self._clear()
         moves, state, tokens = self.moves, 0, []
-        for byte in piece:
+        for at, byte in enumerate(piece):
             key = state << 8 | byte
             move = moves.get(key)
             if move is None:
+                if len(self.states) >= MOST_STATES:
+                    rest = self.states[state][1] + piece[at:]
+                    return tokens + (self._merged(rest) if len(rest) <= MERGED_BYTES else self._followed(rest))
                 move = moves[key] = self._move(state, byte)
             state, emitted = move
             if emitted:
@@ -160,6 +168,44 @@ class Transducer:
         tokens.extend(self.ends[state])
         return tokens
 
+    def _merged(self, piece: bytes) -> list[int]:
+        """Token ids of a short piece, by merging the pair of lowest rank again and again."""
+        ranks, none = self.ranks, 1 << 40
+        if piece in ranks:
+            return [ranks[piece]]
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        pairs = [ranks.get(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            at = pairs.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+            if at:
+                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        return [ranks[part] for part in parts]
+
+    def _followed(self, piece: bytes) -> list[int]:
+        """Token ids of a long piece, in time proportional to its length: the last token of every prefix."""
+        sizes, starts = array("I"), [0]
+        for end in range(1, len(piece) + 1):
+            size, still_open = 0, []
+            for start in starts:
+                token = piece[start:end]
+                if not size and token in self.ranks:
+                    if not start or self.meet(piece[start - sizes[start - 1] : start], token):
+                        size = end - start
+                if token in self.prefixes:
+                    still_open.append(start)
+            sizes.append(size)
+            starts = [*still_open, end]
+        tokens, end = [], len(piece)
+        while end:
+            start = end - sizes[end - 1]
+            tokens.append(self.ranks[piece[start:end]])
+            end = start
+        return tokens[::-1]
+
 
 class PieceMemo(dict):
     """Ids of pieces seen before, as int32 bytes; emptied at a limit."""
@@ -245,6 +291,14 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
+def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in smaller batches, each with about 4 MB of text or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // ENCODED_AT_ONCE)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def encoded(docs: DataFrame, rank_file: str, column: str = "text", back: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text (null and empty: none).
 
@@ -259,7 +313,7 @@ def encoded(docs: DataFrame, rank_file: str, column: str = "text", back: bool =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with learned():
             memo, tokens = _memo(content.value), _tokens(content.value)
-            for batch in batches:
+            for batch in (portion for whole in batches for portion in portions(whole, column)):
                 found = [encode_text(text.as_py() or "", memo) for text in batch.column(column)]
                 offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 columns = {f.name: batch.column(f.name) for f in kept}

@@ -128,6 +128,27 @@ def test_transducer_encodes_random_pieces_like_the_library():
         assert machine.encode(piece) == library._core_bpe.encode_single_piece(piece)
 
 
+def test_transducer_keeps_few_states_and_encodes_other_pieces_without_them(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MOST_STATES", 300)
+    ranks = byte_pairs.parse_ranks(byte_pairs.read_rank_file(rank_file()))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    machine, draw, tokens = byte_pairs.Transducer(ranks), random.Random(3), list(ranks)
+    for count in [1, 2, 3, 4, 8, 30, 150] * 150:
+        piece = b"".join(draw.choices(tokens, k=count))
+        assert machine.encode(piece) == library._core_bpe.encode_single_piece(piece)
+        assert len(machine.states) <= 300
+
+
+def test_batches_are_encoded_in_portions_of_their_text(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "ENCODED_AT_ONCE", 100)
+    texts = ["a" * 40, None, "b" * 70, "", "c" * 500, "d" * 30, "e" * 30]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts), "doc_id": pa.array(range(7))})
+    parts = list(byte_pairs.portions(batch, "text"))
+    assert [row for part in parts for row in part.to_pylist()] == batch.to_pylist()
+    assert len(parts) == 3
+    assert [part.num_rows for part in byte_pairs.portions(batch.slice(0, 0), "text")] == [0]
+
+
 def test_decoding_joins_characters_across_tokens_and_replaces_broken_ones():
     tokens = [b"\xe6", b"\xbc\xa2", b"a"]
     assert byte_pairs.decode_ids([0, 1, 2], tokens) == "漢a"
